@@ -201,3 +201,110 @@ GLOBAL_RATE_BY_DATE = with_facts(f"""
 SELECT date, confirmed, deaths, {ratio('deaths', 'confirmed')} AS ratio,
        {percent(ratio('deaths', 'confirmed'))} AS percentage
 FROM (SELECT date, {_TOTALS} FROM facts GROUP BY date) t""")
+
+# Identifier columns of every wide row, with the outcome of its table.
+_KEYS = """keys AS (
+  SELECT 'confirmed' AS outcome, coalesce(country_region, '') AS country,
+         coalesce(province_state, '') AS province, lat, long AS lon FROM confirmed_wide
+  UNION ALL
+  SELECT 'deaths', coalesce(country_region, ''), coalesce(province_state, ''), lat, long
+  FROM deaths_wide)"""
+
+WIDE_HEADER_CHECK = """
+WITH cols AS (
+  SELECT CASE table_name WHEN 'confirmed_wide' THEN 'confirmed' ELSE 'deaths' END AS outcome,
+         CAST(column_index AS INTEGER) AS position, column_name AS raw_name,
+         replace(replace(lower(column_name), '.', '/'), '_', '/') AS idkey
+  FROM duckdb_columns() WHERE table_name IN ('confirmed_wide', 'deaths_wide')
+), parsed AS (
+  SELECT *,
+    CASE idkey WHEN 'province/state' THEN 'province' WHEN 'country/region' THEN 'country'
+               WHEN 'lat' THEN 'lat' WHEN 'long' THEN 'lon' END AS id_name,
+    CASE WHEN regexp_full_match(raw_name, 'd_[0-9]{4}_[0-9]{2}_[0-9]{2}')
+           THEN CAST(try_strptime(substr(raw_name, 3), '%Y_%m_%d') AS DATE)
+         WHEN regexp_full_match(raw_name, 'X?[0-9]{1,2}[/.][0-9]{1,2}[/.][0-9]{2}')
+           THEN CAST(try_strptime(
+             '20' || regexp_extract(raw_name, '([0-9]+)[/.]([0-9]+)[/.]([0-9]+)', 3) || '-' ||
+             regexp_extract(raw_name, '([0-9]+)[/.]([0-9]+)[/.]([0-9]+)', 1) || '-' ||
+             regexp_extract(raw_name, '([0-9]+)[/.]([0-9]+)[/.]([0-9]+)', 2), '%Y-%m-%d') AS DATE)
+    END AS day
+  FROM cols)
+SELECT outcome, position, raw_name,
+       CASE WHEN id_name IS NOT NULL THEN 'id' WHEN day IS NOT NULL THEN 'day' ELSE 'bad' END AS kind,
+       CASE WHEN id_name IS NOT NULL THEN id_name ELSE strftime(day, '%Y-%m-%d') END AS name,
+       CASE WHEN id_name IS NULL THEN day END AS date
+FROM parsed"""
+
+_COVERAGE = """
+SELECT '{outcome}' AS outcome,
+       (SELECT count(*) FROM {table}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT coalesce(country_region, ''), coalesce(province_state, '')
+                              FROM {table})) AS places,
+       (SELECT count(DISTINCT coalesce(country_region, '')) FROM {table}) AS countries,
+       (SELECT CAST(count(*) AS INTEGER) FROM duckdb_columns()
+         WHERE table_name = '{table}' AND column_name LIKE 'd\\_%' ESCAPE '\\') AS day_columns,
+       (SELECT min(date) FROM cells) AS first_date, (SELECT max(date) FROM cells) AS last_date,
+       (SELECT count(*) - count(cases) FROM cells) AS null_cells,
+       (SELECT count(*) FILTER (WHERE cases < 0) FROM cells) AS negative_cells
+FROM (SELECT 1) one"""
+
+COVERAGE_BY_OUTCOME = with_facts(
+    "SELECT * FROM (" + _COVERAGE.format(outcome="confirmed", table="confirmed_wide").replace(
+        "FROM cells", "FROM facts WHERE outcome = 'confirmed'") + ") c UNION ALL SELECT * FROM (" +
+    _COVERAGE.format(outcome="deaths", table="deaths_wide").replace(
+        "FROM cells", "FROM facts WHERE outcome = 'deaths'") + ") d")
+
+LOCATION_CATALOG = f"""
+WITH {_KEYS},
+pairs AS (
+  SELECT country, province,
+         count(*) FILTER (WHERE outcome = 'confirmed') AS confirmed_rows,
+         count(*) FILTER (WHERE outcome = 'deaths') AS deaths_rows,
+         count(DISTINCT coalesce(CAST(lat AS VARCHAR), 'null') || '|' ||
+                        coalesce(CAST(lon AS VARCHAR), 'null')) AS coordinate_pairs,
+         min(lat) AS any_lat, min(lon) AS any_lon
+  FROM keys GROUP BY country, province)
+SELECT country, province, confirmed_rows, deaths_rows, coordinate_pairs,
+       CASE WHEN coordinate_pairs = 1 THEN any_lat END AS lat,
+       CASE WHEN coordinate_pairs = 1 THEN any_lon END AS lon
+FROM pairs"""
+
+UNMATCHED_LOCATIONS = f"""
+WITH {_KEYS}
+SELECT country, province, min(outcome) AS present_in
+FROM (SELECT DISTINCT outcome, country, province FROM keys) k
+GROUP BY country, province HAVING count(*) = 1"""
+
+_DUPLICATES = """
+SELECT '{outcome}' AS outcome, country, province, CAST(sum(n) AS BIGINT) AS rows,
+       count(*) AS distinct_rows
+FROM (SELECT coalesce(country_region, '') AS country, coalesce(province_state, '') AS province, n
+      FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) w) g
+GROUP BY country, province HAVING sum(n) >= 2"""
+
+DUPLICATE_LOCATIONS = ("SELECT * FROM (" + _DUPLICATES.format(outcome="confirmed", table="confirmed_wide")
+                       + ") c UNION ALL SELECT * FROM ("
+                       + _DUPLICATES.format(outcome="deaths", table="deaths_wide") + ") d")
+
+NAME_VARIANTS = f"""
+WITH {_KEYS},
+raw AS (
+  SELECT DISTINCT 'country' AS field, country AS raw FROM keys
+  UNION SELECT DISTINCT 'province', province FROM keys WHERE province <> ''),
+named AS (
+  SELECT field, raw, trim(regexp_replace(lower(nfc_normalize(raw)), '\\s+', ' ', 'g')) AS normalized
+  FROM raw)
+SELECT field, normalized, raw FROM named
+WHERE (field, normalized) IN (SELECT field, normalized FROM named GROUP BY ALL HAVING count(*) >= 2)"""
+
+DOWNWARD_CORRECTIONS = with_facts("""
+SELECT outcome, country, province, lat, lon, date, cases, previous_cases
+FROM (SELECT *, lag(cases) OVER w AS previous_cases, lag(date) OVER w AS previous_date FROM daily
+      WINDOW w AS (PARTITION BY outcome, country, province, lat, lon ORDER BY date)) s
+WHERE previous_date = date - 1 AND cases < previous_cases""",
+    f"""daily AS (SELECT outcome, country, province, lat, lon, date, {strict()} AS cases
+FROM facts GROUP BY outcome, country, province, lat, lon, date)""")
+
+QUARANTINE_CELLS = with_facts("""
+SELECT *, CASE WHEN cases IS NULL THEN 'missing' ELSE 'negative' END AS reason
+FROM facts WHERE cases IS NULL OR cases < 0""")
