@@ -308,3 +308,77 @@ FROM facts GROUP BY outcome, country, province, lat, lon, date)""")
 QUARANTINE_CELLS = with_facts("""
 SELECT *, CASE WHEN cases IS NULL THEN 'missing' ELSE 'negative' END AS reason
 FROM facts WHERE cases IS NULL OR cases < 0""")
+
+# Winners of the corrections feed: newest release, then greatest id, per cell.
+_WINNERS = """revs AS (
+  SELECT DISTINCT revision_id, released_at, outcome, country_region AS country,
+         coalesce(province_state, '') AS province, report_date, cases FROM case_revisions),
+winners AS (
+  SELECT outcome, country, province, report_date, cases, released_at, revision_id, revisions
+  FROM (SELECT *, row_number() OVER (PARTITION BY outcome, country, province, report_date
+                                     ORDER BY released_at DESC, revision_id DESC) AS rn,
+               count(*) OVER (PARTITION BY outcome, country, province, report_date) AS revisions
+        FROM revs) r WHERE rn = 1)"""
+
+_MERGED = """merged AS (
+  SELECT f.date, f.country, f.province, f.outcome, f.lat, f.lon,
+         CASE WHEN w.outcome IS NOT NULL THEN w.cases ELSE f.cases END AS cases
+  FROM facts f LEFT JOIN winners w ON f.outcome = w.outcome AND f.country = w.country
+       AND f.province = w.province AND f.date = w.report_date
+  UNION ALL
+  SELECT report_date, country, province, outcome, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), cases
+  FROM orphans)"""
+
+_ORPHANS = """orphans AS (
+  SELECT * FROM winners w WHERE NOT EXISTS (
+    SELECT 1 FROM facts f WHERE f.outcome = w.outcome AND f.country = w.country
+      AND f.province = w.province AND f.date = w.report_date))"""
+
+LATEST_REVISION_PER_KEY = f"WITH {_WINNERS} SELECT * FROM winners"
+
+REVISION_TIES = f"""
+WITH {_WINNERS.split(',' + chr(10) + 'winners AS')[0]},
+newest AS (SELECT outcome, country, province, report_date, max(released_at) AS released_at
+           FROM revs GROUP BY ALL)
+SELECT r.outcome, r.country, r.province, r.report_date, r.released_at,
+       count(*) AS revisions,
+       count(DISTINCT r.cases) + max(CASE WHEN r.cases IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+       max(r.revision_id) AS winner_id
+FROM revs r JOIN newest n USING (outcome, country, province, report_date, released_at)
+GROUP BY r.outcome, r.country, r.province, r.report_date, r.released_at
+HAVING count(*) >= 2"""
+
+REVISION_LAG_PROFILE = """
+SELECT outcome, CAST(CAST(released_at AS DATE) - report_date AS INTEGER) AS lag_days,
+       count(DISTINCT revision_id) AS revisions
+FROM case_revisions GROUP BY ALL"""
+
+REVISION_VOLUME_BY_DAY = """
+SELECT CAST(released_at AS DATE) AS release_date, outcome, count(DISTINCT revision_id) AS revisions,
+       count(DISTINCT (country_region, coalesce(province_state, ''), report_date)) AS cells,
+       min(report_date) AS oldest_report_date
+FROM case_revisions GROUP BY ALL"""
+
+ORPHAN_REVISIONS = with_facts("SELECT * FROM orphans", _WINNERS, _ORPHANS)
+
+APPLY_REVISIONS = with_facts("SELECT * FROM merged", _WINNERS, _ORPHANS, _MERGED)
+
+REVISED_LATEST_TOTALS = with_facts(
+    f"SELECT country, {_CROSS} FROM mlatest GROUP BY country ORDER BY country",
+    _WINNERS, _ORPHANS, _MERGED,
+    "mlatest AS (SELECT * FROM merged WHERE date = (SELECT max(date) FROM merged))")
+
+REVISED_COUNTRY_SERIES = with_facts(f"""
+SELECT country, date, {strict()} AS total_cases
+FROM merged WHERE country = 'Mirovia' AND outcome = 'confirmed'
+GROUP BY country, date ORDER BY date""", _WINNERS, _ORPHANS, _MERGED)
+
+REVISION_IMPACT = with_facts("""
+SELECT coalesce(b.country, a.country) AS country, b.confirmed AS confirmed_before,
+       a.confirmed AS confirmed_after, b.deaths AS deaths_before, a.deaths AS deaths_after
+FROM before b FULL JOIN after a ON b.country = a.country
+WHERE b.confirmed IS DISTINCT FROM a.confirmed OR b.deaths IS DISTINCT FROM a.deaths""",
+    _WINNERS, _ORPHANS, _MERGED, LATEST,
+    "mlatest AS (SELECT * FROM merged WHERE date = (SELECT max(date) FROM merged))",
+    f"before AS (SELECT country, {_CROSS} FROM latest GROUP BY country)",
+    f"after AS (SELECT country, {_CROSS} FROM mlatest GROUP BY country)")

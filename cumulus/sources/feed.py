@@ -40,6 +40,11 @@ class WideTable:
         """Raw name of an identifier column ('country', 'province', 'lat', 'lon')."""
         return self.layout.identifiers[fact_name]
 
+    def has_rows(self) -> bool:
+        """Whether any wide table has a row; reads at most one row of each."""
+        return any(t.df.select(t.column("country")).limit(1).count() > 0
+                   for t in self.tables.values())
+
     def keys(self) -> DataFrame:
         """Identifier columns of every row, named as in the case facts."""
         return self.df.selectExpr(f"{sql_string(self.outcome)} AS outcome",
@@ -99,6 +104,11 @@ class CaseFeed:
             return self.spark.createDataFrame([], FACT_SCHEMA)
         return reduce(DataFrame.unionByName, parts).select(*FACT_COLUMNS)
 
+    def has_rows(self) -> bool:
+        """Whether any wide table has a row; reads at most one row of each."""
+        return any(t.df.select(t.column("country")).limit(1).count() > 0
+                   for t in self.tables.values())
+
     def keys(self) -> DataFrame:
         """(outcome, country, province, lat, lon) of every wide row."""
         return reduce(DataFrame.unionByName, [t.keys() for t in self.tables.values()])
