@@ -9,8 +9,9 @@ day column instead of every day of the feed.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ OUTCOMES = ("confirmed", "deaths")
 # Table names of the stored feed, one per outcome.
 WIDE_TABLES = {"confirmed": "confirmed_wide", "deaths": "deaths_wide"}
 
+# Upper bound on column-disjoint scans of one wide table, and the fewest
+# day columns worth a scan of their own.
+MAX_DAY_SCANS = 8
+MIN_DAYS_PER_SCAN = 64
+
 
 @dataclass(frozen=True)
 class WideTable:
@@ -45,6 +51,25 @@ class WideTable:
         return any(t.df.select(t.column("country")).limit(1).count() > 0
                    for t in self.tables.values())
 
+    @cached_property
+    def input_splits(self) -> int:
+        """Number of scan tasks Spark plans for the table (no data is read)."""
+        return max(1, self.df.rdd.getNumPartitions())
+
+    def day_scans(self, n_days: int, tables: int = 1) -> int:
+        """How many column-disjoint scans to reshape `n_days` day columns with.
+
+        A wide table stored in few large row groups gives few scan tasks,
+        each unpivoting every day of its rows. Reading disjoint groups of
+        day columns in separate scans multiplies the tasks without any
+        shuffle; a table that already has a task per core gets one scan.
+        `tables` is the number of tables scanned side by side, which share
+        the cores.
+        """
+        cores = self.df.sparkSession.sparkContext.defaultParallelism
+        wanted = math.ceil(cores / (self.input_splits * tables))
+        return max(1, min(wanted, MAX_DAY_SCANS, n_days // MIN_DAYS_PER_SCAN))
+
     def keys(self) -> DataFrame:
         """Identifier columns of every row, named as in the case facts."""
         return self.df.selectExpr(f"{sql_string(self.outcome)} AS outcome",
@@ -91,15 +116,17 @@ class CaseFeed:
         """
         wanted = self.days if days is None else sorted(set(days) & set(self.days))
         parts = []
-        for outcome, table in self.tables.items():
-            if outcomes is not None and outcome not in outcomes:
-                continue
+        chosen = {o: t for o, t in self.tables.items() if outcomes is None or o in outcomes}
+        for outcome, table in chosen.items():
             wide = table.df
             if country is not None:
                 raw = F.col(table.column("country"))
                 wide = wide.filter(raw == country if country != ""
                                    else F.coalesce(raw, F.lit("")) == "")
-            parts.append(unpivot_days(wide, table.layout, outcome, wanted))
+            scans = table.day_scans(len(wanted), len(chosen))
+            size = math.ceil(len(wanted) / scans) if wanted else 0
+            for i in range(scans):
+                parts.append(unpivot_days(wide, table.layout, outcome, wanted[i * size:(i + 1) * size]))
         if not parts:
             return self.spark.createDataFrame([], FACT_SCHEMA)
         return reduce(DataFrame.unionByName, parts).select(*FACT_COLUMNS)
