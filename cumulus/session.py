@@ -53,4 +53,5 @@ def local_session(app: str = "cumulus", cores: str = "*", shuffle_partitions: in
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.ui.enabled", "false")
+            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_partitions))
             .getOrCreate())
