@@ -382,3 +382,22 @@ WHERE b.confirmed IS DISTINCT FROM a.confirmed OR b.deaths IS DISTINCT FROM a.de
     "mlatest AS (SELECT * FROM merged WHERE date = (SELECT max(date) FROM merged))",
     f"before AS (SELECT country, {_CROSS} FROM latest GROUP BY country)",
     f"after AS (SELECT country, {_CROSS} FROM mlatest GROUP BY country)")
+
+STREAM_REVISIONS_UPSERT = (f"WITH {_WINNERS} SELECT outcome, country, province, report_date, cases, "
+                           "released_at, revision_id FROM winners")
+
+STREAM_LATEST_TOTALS = REVISED_LATEST_TOTALS
+
+
+def _row_count(output: str, statement: str) -> str:
+    return f"SELECT '{output}' AS output, count(*) AS rows FROM ({statement}) t"
+
+
+# Row counts of the five stored dashboard outputs.
+DASHBOARD_REFRESH = " UNION ALL ".join([
+    _row_count("case_facts", LOAD_CASES),
+    _row_count("country_series", COUNTRY_SERIES),
+    _row_count("latest_totals", LATEST_TOTALS),
+    _row_count("marker_layers", MARKER_LAYERS),
+    _row_count("highlights", HIGHLIGHTS),
+])
