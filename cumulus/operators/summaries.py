@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cumulus.functions.text import fill_template, thousands
 from cumulus.operators.snapshots import latest_per_country, latest_snapshot
 from cumulus.operators.totals import cross_tab, outcome_totals
+from cumulus.session import checkpoint_dir
 
 DEFAULT_TEMPLATE = (
     "Worldwide there are {gc} confirmed cases and {gd} deaths, a death rate of {gp}. "
@@ -46,14 +47,15 @@ def country_outcomes_all(facts: DataFrame) -> DataFrame:
 def _with_text(countries: DataFrame, world: DataFrame, template: str) -> DataFrame:
     """Fill the summary template from per-country rows and the world row.
 
-    The world figures enter each row as scalar subqueries of a one-row
-    aggregate, so no join is needed.
+    The world figures enter each row as one scalar subquery of a one-row
+    aggregate, bound to a column so it runs once; no join is needed.
     """
     g = world.select(F.struct("total_confirmed", "total_deaths", "percentage")).scalar()
+    countries = countries.withColumn("_world", g)
     values = {
-        "gc": g.getField("total_confirmed"),
-        "gd": g.getField("total_deaths"),
-        "gp": F.coalesce(g.getField("percentage"), F.lit("NA")),
+        "gc": F.col("_world.total_confirmed"),
+        "gd": F.col("_world.total_deaths"),
+        "gp": F.coalesce(F.col("_world.percentage"), F.lit("NA")),
         "country": F.col("country"),
         "cc": F.col("total_confirmed"),
         "cd": F.col("total_deaths"),
@@ -87,14 +89,16 @@ def latest_totals(facts: DataFrame) -> DataFrame:
 def padded_thousands(df: DataFrame, columns: list[str]) -> DataFrame:
     """Format numeric columns with thousands separators, right-aligned.
 
-    Each column is left-padded to its longest formatted value, found by a
-    scalar subquery; nulls stay null.
+    Each column is left-padded to its longest formatted value. The widths
+    come from one scalar subquery over `df`, bound to a column so it runs
+    once; nulls stay null.
     """
     formatted = df.select(*[thousands(F.col(c)).alias(c) if c in columns else F.col(c)
                             for c in df.columns])
-    widths = formatted.agg(*[F.max(F.length(c)).alias(c) for c in columns])
-    return formatted.select(*[
-        F.lpad(F.col(c), widths.select(c).scalar(), " ").alias(c) if c in columns else F.col(c)
+    widths = formatted.agg(F.struct(*[F.max(F.length(c)).alias(c) for c in columns])).scalar()
+    with_widths = formatted.withColumn("_widths", widths)
+    return with_widths.select(*[
+        F.lpad(F.col(c), F.col(f"_widths.{c}"), " ").alias(c) if c in columns else F.col(c)
         for c in formatted.columns])
 
 
@@ -102,7 +106,10 @@ def all_dates_totals(facts: DataFrame) -> DataFrame:
     """Per-country case-days over all dates as padded text.
 
     This adds cumulative values across dates, so the figures are case-days
-    rather than cases; `latest_totals` gives the case counts.
+    rather than cases; `latest_totals` gives the case counts. The per-country
+    sums are checkpointed (one row per country) because both the rows and
+    their widths are read from them: the facts are aggregated once.
     """
-    sums = cross_tab(facts, ["country"])
+    checkpoint_dir(facts.sparkSession)
+    sums = cross_tab(facts, ["country"]).checkpoint()
     return padded_thousands(sums, ["confirmed", "deaths"]).orderBy("country")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import revisions as rv
 from cumulus.operators import summaries, totals
+from cumulus.operators.joins import sized
 from cumulus.operators.snapshots import as_date, filter_date_range, filter_equals
 from cumulus.sources.feed import CaseFeed, read_parquet_feed
 
@@ -67,8 +68,13 @@ def orphan_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merged_facts(feed: CaseFeed, winners: DataFrame, days: list[dt.date] | None = None,
                  outcomes: list[str] | None = None, country: str | None = None) -> DataFrame:
-    """Case facts of the feed with `winners` merged, restricted alike on both sides."""
+    """Case facts of the feed with `winners` merged, restricted alike on both sides.
+
+    The winners are materialized once and serve both the update of matching
+    facts and the inserts of unmatched cells.
+    """
     facts = feed.facts(days=days, outcomes=outcomes, country=country)
+    winners, _ = sized(winners)
     unmatched = rv.unmatched_winners(winners, feed.keys(), feed.days)
     return rv.merge_revisions(facts, winners, unmatched)
 

@@ -42,3 +42,9 @@ def sf01() -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def scale(request) -> str:
+    """A stored feed: a regular scale, and a small copy with nulls and repeats."""
+    return str(data_root() / request.param)

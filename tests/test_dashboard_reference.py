@@ -38,7 +38,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,kwargs,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, sf01, name, fn, kwargs, sql):
-    n = assert_matches(fn(spark, sf01, **kwargs), sql, sf01)
+def test_matches_reference(spark, scale, name, fn, kwargs, sql):
+    n = assert_matches(fn(spark, scale, **kwargs), sql, scale)
     if name not in ("previous_day_snapshot",):
         assert n > 0

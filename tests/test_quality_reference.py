@@ -20,8 +20,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, sf01, name, fn, sql):
-    assert assert_matches(fn(spark, sf01), sql, sf01) > 0
+def test_matches_reference(spark, scale, name, fn, sql):
+    assert assert_matches(fn(spark, scale), sql, scale) > 0
 
 
 def test_approx_distinct_locations_within_five_percent(spark, sf01):

@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, sf01, name, fn, sql):
-    n = assert_matches(fn(spark, sf01), sql, sf01)
+def test_matches_reference(spark, scale, name, fn, sql):
+    n = assert_matches(fn(spark, scale), sql, scale)
     # No revision in the tables corrects the last day, so the impact is empty.
     assert n > 0 or name == "revision_impact"
