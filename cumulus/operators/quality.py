@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus.functions.aggregates import outcome_is, strict_sum
-from cumulus.operators.joins import join_checked
-from cumulus.operators.reshape import quote
+from cumulus.operators.joins import join_checked, sized
+from cumulus.operators.reshape import key_columns, quote, sql_string, unpivot_days
 from cumulus.operators.totals import LOCATION_KEY
 from cumulus.sources.feed import CaseFeed, WideTable
 from cumulus.sources.headers import classify
@@ -161,12 +161,11 @@ SERIES_KEY = ["outcome", *LOCATION_KEY]
 def downward_corrections(facts: DataFrame) -> DataFrame:
     """Days where a place's strict daily value falls below the day before.
 
-    One hash exchange on the series key serves both the daily total and
-    the window, since both are clustered by that key; each window holds
-    one place's days only.
+    For facts from any source: daily totals per place, then the previous
+    day by a window per place, which holds one place's days only. On a
+    feed, `downward_corrections_of_feed` avoids shuffling the facts.
     """
-    daily = (facts.repartition(*SERIES_KEY)
-             .groupBy(*SERIES_KEY, "date").agg(strict_sum("cases").alias("cases")))
+    daily = facts.groupBy(*SERIES_KEY, "date").agg(strict_sum("cases").alias("cases"))
     w = Window.partitionBy(*SERIES_KEY).orderBy("date")
     prev = daily.select(*SERIES_KEY, "date", "cases",
                         F.lag("cases").over(w).alias("previous_cases"),
@@ -176,6 +175,73 @@ def downward_corrections(facts: DataFrame) -> DataFrame:
             .select(*SERIES_KEY, "date", "cases", "previous_cases"))
 
 
+def _falls_in_row(days, cells: list[str]) -> str:
+    """Generator over one row's cells: (date, cases, previous_cases) of each fall.
+
+    `cells` are the SQL cells of consecutive feed days `days`. Positions
+    are filtered with a plain comparison first, so records are built only
+    for the falls themselves.
+    """
+    first = days[0]
+    contiguous = all((d - first).days == k for k, d in enumerate(days))
+    if contiguous:
+        date_at, next_day = f"date_add(DATE'{first.isoformat()}', i - 1)", "true"
+    else:
+        dates = f"array({', '.join(f'DATE{chr(39)}{d.isoformat()}{chr(39)}' for d in days)})"
+        date_at = f"element_at({dates}, i)"
+        next_day = f"datediff(element_at({dates}, i), element_at({dates}, i - 1)) = 1"
+    return (f"inline(transform(filter(sequence(2, {len(days)}), "
+            f"i -> c[i - 1] < c[i - 2] AND {next_day}), "
+            f"i -> named_struct('date', {date_at}, 'cases', c[i - 1], 'previous_cases', c[i - 2])))")
+
+
+def downward_corrections_of_feed(feed: CaseFeed) -> DataFrame:
+    """Downward corrections straight from the wide rows, shuffling only repeated places.
+
+    A wide row holds its place's whole series, so for a place listed once
+    the comparison with the day before is an array operation within the
+    row: no shuffle, whatever the size of the table. Like the reshape, the
+    days are read in column-disjoint groups when a table has few input
+    splits; each group also reads the day before its first day. Places
+    listed on several rows are found from the identifier columns alone (a
+    small aggregate); only their rows are reshaped and summed per day by
+    the general operator.
+    """
+    key = [c for c in SERIES_KEY if c != "outcome"]
+    days = feed.days
+    parts = []
+    for outcome, table in feed.tables.items():
+        if len(days) < 2:
+            continue
+        keyed = table.df.selectExpr(
+            *[k.replace(f" AS {c}", f" AS _{c}") for k, c in zip(key_columns(table.layout), key)],
+            *[quote(c) for c in table.df.columns])
+        repeated = (keyed.groupBy(*[f"_{c}" for c in key]).agg(F.count(F.lit(1)).alias("n"))
+                    .filter(F.col("n") >= 2).drop("n"))
+        side, small = sized(repeated.select(*[F.col(f"_{c}").alias(f"_r{c}") for c in key]))
+        side = F.broadcast(side) if small else side
+        same_key = [F.col(f"_{c}").eqNullSafe(F.col(f"_r{c}")) for c in key]
+        once = keyed.join(side, same_key, "left_anti")
+        several = keyed.join(side, same_key, "left_semi")
+
+        scans = table.day_scans(len(days), len(feed.tables))
+        size = -(-len(days) // scans)
+        for lo in range(0, len(days), size):
+            span = days[max(lo - 1, 0):lo + size]
+            if len(span) < 2:
+                continue
+            cells = [f"CAST({quote(table.layout.days[d])} AS BIGINT)" if d in table.layout.days
+                     else "CAST(NULL AS BIGINT)" for d in span]
+            parts.append(
+                once.selectExpr(*[f"_{c} AS {c}" for c in key], f"array({', '.join(cells)}) AS c")
+                .selectExpr(f"{sql_string(outcome)} AS outcome", *key, _falls_in_row(span, cells))
+                .select(*SERIES_KEY, "date", "cases", "previous_cases"))
+        parts.append(downward_corrections(unpivot_days(several, table.layout, outcome, days)))
+    if not parts:
+        return downward_corrections(feed.facts())
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quarantine_cells(facts: DataFrame) -> DataFrame:
     """Facts with a missing or negative count, with the reason."""
     reason = (F.when(F.col("cases").isNull(), F.lit("missing"))

@@ -48,7 +48,7 @@ def name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def downward_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days where a place's cumulative count falls below the day before."""
-    return quality.downward_corrections(read_parquet_feed(spark, source_dir).facts())
+    return quality.downward_corrections_of_feed(read_parquet_feed(spark, source_dir))
 
 
 def quarantine_cells(spark: SparkSession, source_dir: str) -> DataFrame:
