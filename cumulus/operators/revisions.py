@@ -5,11 +5,11 @@ Re-delivered revisions repeat their row exactly, so identity is the
 revision id. The winner of a cell is its revision with the greatest
 released_at, ties broken by the greatest id.
 
-Every per-cell computation here starts with one hash exchange on the cell
-key; the later grouping steps are clustered by a superset of that key, so
-Spark adds no further shuffle. Cells are small groups (the revisions of
-one place and day), so a country holding many rows spreads over many
-cells and many tasks.
+Every per-cell computation is a chain of aggregates with partial
+aggregation before each exchange: copies of a revision collapse in the
+task that read them, and a cell's many revisions collapse before its
+final merge. A cell, a day or a country holding a large share of the rows
+therefore sends at most one row per task and group through a shuffle.
 """
 
 from __future__ import annotations
@@ -38,12 +38,11 @@ def revision_cells(revisions: DataFrame, cutoff: dt.datetime | None = None) -> D
 
 
 def distinct_revisions(cells: DataFrame) -> DataFrame:
-    """One row per (cell, revision id), clustered by cell key.
+    """One row per (cell, revision id).
 
     Copies of a revision are identical, so any of them represents it.
     """
-    return (cells.repartition(*CELL_KEY)
-            .groupBy(*CELL_KEY, "revision_id")
+    return (cells.groupBy(*CELL_KEY, "revision_id")
             .agg(F.max(F.struct("released_at", "cases")).alias("v"))
             .select(*CELL_KEY, "revision_id", F.col("v.released_at").alias("released_at"),
                     F.col("v.cases").alias("cases")))
@@ -95,14 +94,13 @@ def revision_lag_profile(revisions: DataFrame) -> DataFrame:
 def revision_volume_by_day(revisions: DataFrame) -> DataFrame:
     """Per release day and outcome: revisions, cells corrected and oldest day corrected.
 
-    The rows are clustered once by (release day, outcome); de-duplication,
-    per-cell and per-day counts then run without another exchange.
+    De-duplication, per-cell and per-day counts are staged aggregates, each
+    combined map-side, so a busy release day is spread over many tasks.
     """
     cells = revision_cells(revisions).withColumn("release_date", F.to_date("released_at"))
     day_key = ["release_date", "outcome"]
     cell_key = [*day_key, "country", "province", "report_date"]
-    per_cell = (cells.repartition(*day_key)
-                .select(*cell_key, "revision_id").distinct()
+    per_cell = (cells.select(*cell_key, "revision_id").distinct()
                 .groupBy(*cell_key).agg(F.count(F.lit(1)).alias("n")))
     return per_cell.groupBy(*day_key).agg(
         F.sum("n").cast("bigint").alias("revisions"), F.count(F.lit(1)).alias("cells"),

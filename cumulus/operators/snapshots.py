@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.operators.joins import join_checked
+
 PLACE_KEY = ["country", "province", "lat", "lon"]
 
 
@@ -52,9 +54,9 @@ def latest_per_country(facts: DataFrame) -> DataFrame:
     """Each country's facts on that country's own greatest date.
 
     The per-country dates form a table with one row per country, joined
-    back on (country, date). Spark sizes that table at run time and
-    broadcasts it when small; a window over country instead would put a
+    back on (country, date); it is broadcast once counted small, so the
+    facts are not shuffled. A window over country instead would put a
     large country's rows into one task.
     """
     last = facts.groupBy("country").agg(F.max("date").alias("date"))
-    return facts.join(last, ["country", "date"], "left_semi")
+    return join_checked(facts, last, ["country", "date"], "left_semi")
