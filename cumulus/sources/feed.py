@@ -37,10 +37,12 @@ class WideTable:
     outcome: str
     df: DataFrame
     layout: WideLayout
+    columnar: bool = True
 
     @classmethod
-    def of(cls, df: DataFrame, outcome: str) -> "WideTable":
-        return cls(outcome, df, validate(df.columns, f"{outcome} table"))
+    def of(cls, df: DataFrame, outcome: str, columnar: bool = True) -> "WideTable":
+        """Validate a wide table; `columnar` says whether its storage reads columns apart."""
+        return cls(outcome, df, validate(df.columns, f"{outcome} table"), columnar)
 
     def column(self, fact_name: str) -> str:
         """Raw name of an identifier column ('country', 'province', 'lat', 'lon')."""
@@ -62,10 +64,14 @@ class WideTable:
         A wide table stored in few large row groups gives few scan tasks,
         each unpivoting every day of its rows. Reading disjoint groups of
         day columns in separate scans multiplies the tasks without any
-        shuffle; a table that already has a task per core gets one scan.
+        shuffle; a table that already has a task per core gets one scan, and
+        so does a row-oriented source such as CSV, where every scan would
+        parse whole lines again.
         `tables` is the number of tables scanned side by side, which share
         the cores.
         """
+        if not self.columnar:
+            return 1
         cores = self.df.sparkSession.sparkContext.defaultParallelism
         wanted = math.ceil(cores / (self.input_splits * tables))
         return max(1, min(wanted, MAX_DAY_SCANS, n_days // MIN_DAYS_PER_SCAN))
