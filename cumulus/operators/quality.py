@@ -133,9 +133,17 @@ def normal_form(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).lower().split())
 
 
-@F.pandas_udf(T.StringType())
-def normalized_name(values: pd.Series) -> pd.Series:
-    return values.map(normal_form)
+def normalized_name_udf():
+    """`normal_form` as an Arrow-batched pandas UDF.
+
+    The function is built here rather than at module level so that it is
+    shipped to the Python workers by value: executors need only the
+    standard library, not this package.
+    """
+    def normalize(values: pd.Series) -> pd.Series:
+        return values.map(lambda t: None if t is None
+                          else " ".join(unicodedata.normalize("NFC", t).lower().split()))
+    return F.pandas_udf(normalize, T.StringType())
 
 
 def name_variants(feed: CaseFeed) -> DataFrame:
@@ -149,7 +157,7 @@ def name_variants(feed: CaseFeed) -> DataFrame:
            .unionByName(keys.filter(F.col("province") != "")
                         .select(F.lit("province").alias("field"), F.col("province").alias("raw")))
            .distinct())
-    named = raw.withColumn("normalized", normalized_name("raw"))
+    named = raw.withColumn("normalized", normalized_name_udf()("raw"))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("field", "normalized"))
     return (named.withColumn("n", spellings).filter(F.col("n") >= 2)
             .select("field", "normalized", "raw"))
