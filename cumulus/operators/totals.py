@@ -8,7 +8,7 @@ small ones at the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.aggregates import outcome_is, skip_null_sum, strict_sum
@@ -75,3 +75,20 @@ def global_daily_totals(facts: DataFrame) -> DataFrame:
             .agg(skip_null_sum("cases").alias("total"),
                  F.count(F.lit(1)).alias("places"),
                  (F.count(F.lit(1)) - F.count("cases")).alias("null_cells")))
+
+
+def country_daily_increase(facts: DataFrame) -> DataFrame:
+    """Daily new counts per country and outcome from the cumulative series.
+
+    new_cases is the strict daily total minus the total of the day before;
+    it is null when either total is null or the day before is not in the
+    facts, and negative where history was revised downward (kept, not
+    hidden). The window runs over each (country, outcome) series after the
+    daily totals are aggregated, so it holds one row per day.
+    """
+    daily = sum_by_country_date(facts)
+    w = Window.partitionBy("country", "outcome").orderBy("date")
+    prev_date, prev_total = F.lag("date").over(w), F.lag("total_cases").over(w)
+    follows = prev_date == F.date_sub(F.col("date"), 1)
+    return daily.select("country", "outcome", "date", "total_cases",
+                        F.when(follows, F.col("total_cases") - prev_total).alias("new_cases"))

@@ -195,6 +195,11 @@ def sum_by_location(spark: SparkSession, source_dir: str,
     return totals.sum_by_location(facts.filter(F.col("date") == F.lit(day)) if day else facts)
 
 
+def country_daily_increase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily new counts per country and outcome, derived from the cumulative totals."""
+    return totals.country_daily_increase(read_parquet_feed(spark, source_dir).facts())
+
+
 def daily_cross_tab(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strict confirmed and deaths per country and date."""
     return totals.cross_tab(read_parquet_feed(spark, source_dir).facts(), ["country", "date"])

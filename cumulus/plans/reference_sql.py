@@ -401,3 +401,10 @@ DASHBOARD_REFRESH = " UNION ALL ".join([
     _row_count("marker_layers", MARKER_LAYERS),
     _row_count("highlights", HIGHLIGHTS),
 ])
+
+COUNTRY_DAILY_INCREASE = with_facts("""
+SELECT country, outcome, date, total_cases,
+       CASE WHEN lag(date) OVER w = date - 1 THEN total_cases - lag(total_cases) OVER w END AS new_cases
+FROM daily WINDOW w AS (PARTITION BY country, outcome ORDER BY date)""",
+    f"daily AS (SELECT country, outcome, date, {strict()} AS total_cases FROM facts "
+    "GROUP BY country, outcome, date)")

@@ -32,6 +32,7 @@ CASES = [
     ("sum_by_country_outcome", d.sum_by_country_outcome, {}, ref.SUM_BY_COUNTRY_OUTCOME),
     ("sum_by_location", d.sum_by_location, {}, ref.SUM_BY_LOCATION),
     ("daily_cross_tab", d.daily_cross_tab, {}, ref.DAILY_CROSS_TAB),
+    ("country_daily_increase", d.country_daily_increase, {}, ref.COUNTRY_DAILY_INCREASE),
     ("global_daily_totals", d.global_daily_totals, {}, ref.GLOBAL_DAILY_TOTALS),
     ("global_rate_by_date", d.global_rate_by_date, {}, ref.GLOBAL_RATE_BY_DATE),
 ]
