@@ -165,6 +165,11 @@ def name_variants(feed: CaseFeed) -> DataFrame:
 
 SERIES_KEY = ["outcome", *LOCATION_KEY]
 
+# Column-disjoint scans per table when finding falls within rows: each scan
+# rebuilds its rows' arrays and re-reads their keys, which outweighs the
+# extra tasks beyond two.
+MAX_FALL_SCANS = 2
+
 
 def downward_corrections(facts: DataFrame) -> DataFrame:
     """Days where a place's strict daily value falls below the day before.
@@ -232,7 +237,7 @@ def downward_corrections_of_feed(feed: CaseFeed) -> DataFrame:
         once = keyed.join(side, same_key, "left_anti")
         several = keyed.join(side, same_key, "left_semi")
 
-        scans = table.day_scans(len(days), len(feed.tables))
+        scans = min(table.day_scans(len(days), len(feed.tables)), MAX_FALL_SCANS)
         size = -(-len(days) // scans)
         for lo in range(0, len(days), size):
             span = days[max(lo - 1, 0):lo + size]
