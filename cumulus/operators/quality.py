@@ -255,6 +255,26 @@ def downward_corrections_of_feed(feed: CaseFeed) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def feed_day_gaps(facts: DataFrame) -> DataFrame:
+    """Places whose reporting starts after the feed's first day or stops before its last.
+
+    Per series key: first and last date with a non-null count and the
+    number of such dates. Kept when the place starts late, stops early or
+    never reports; the feed's bounds are scalar subqueries over the facts.
+    The per-place aggregate combines map-side, so repeated rows of a place
+    cost one row per task at the shuffle.
+    """
+    reported = F.when(F.col("cases").isNotNull(), F.col("date"))
+    per_place = facts.groupBy(*SERIES_KEY).agg(
+        F.min(reported).alias("first_day"), F.max(reported).alias("last_day"),
+        F.count_distinct(reported).alias("filled_days"))
+    bounds = facts.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    with_bounds = per_place.withColumn("_bounds", bounds)
+    gap = (F.col("first_day").isNull() | (F.col("first_day") > F.col("_bounds.lo"))
+           | (F.col("last_day") < F.col("_bounds.hi")))
+    return with_bounds.filter(gap).select(*SERIES_KEY, "first_day", "last_day", "filled_days")
+
+
 def quarantine_cells(facts: DataFrame) -> DataFrame:
     """Facts with a missing or negative count, with the reason."""
     reason = (F.when(F.col("cases").isNull(), F.lit("missing"))

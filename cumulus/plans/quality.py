@@ -51,6 +51,11 @@ def downward_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.downward_corrections_of_feed(read_parquet_feed(spark, source_dir))
 
 
+def feed_day_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places that start reporting late, stop early or never report, per outcome."""
+    return quality.feed_day_gaps(read_parquet_feed(spark, source_dir).facts())
+
+
 def quarantine_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing and negative cells of the case facts, with the reason."""
     return quality.quarantine_cells(read_parquet_feed(spark, source_dir).facts())

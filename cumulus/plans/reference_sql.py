@@ -408,3 +408,13 @@ SELECT country, outcome, date, total_cases,
 FROM daily WINDOW w AS (PARTITION BY country, outcome ORDER BY date)""",
     f"daily AS (SELECT country, outcome, date, {strict()} AS total_cases FROM facts "
     "GROUP BY country, outcome, date)")
+
+FEED_DAY_GAPS = with_facts("""
+SELECT outcome, country, province, lat, lon, first_day, last_day, filled_days
+FROM (SELECT outcome, country, province, lat, lon,
+             min(date) FILTER (WHERE cases IS NOT NULL) AS first_day,
+             max(date) FILTER (WHERE cases IS NOT NULL) AS last_day,
+             count(DISTINCT date) FILTER (WHERE cases IS NOT NULL) AS filled_days
+      FROM facts GROUP BY outcome, country, province, lat, lon) p
+WHERE first_day IS NULL OR first_day > (SELECT min(date) FROM facts)
+   OR last_day < (SELECT max(date) FROM facts)""")

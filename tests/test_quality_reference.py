@@ -16,6 +16,7 @@ CASES = [
     ("name_variants", q.name_variants, ref.NAME_VARIANTS),
     ("downward_corrections", q.downward_corrections, ref.DOWNWARD_CORRECTIONS),
     ("quarantine_cells", q.quarantine_cells, ref.QUARANTINE_CELLS),
+    ("feed_day_gaps", q.feed_day_gaps, ref.FEED_DAY_GAPS),
 ]
 
 
