@@ -1,6 +1,5 @@
 """Data-quality jobs against their DuckDB restatements."""
 
-import duckdb
 import pytest
 
 from cumulus.plans import quality as q
