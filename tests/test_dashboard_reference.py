@@ -43,3 +43,29 @@ def test_matches_reference(spark, scale, name, fn, kwargs, sql):
     n = assert_matches(fn(spark, scale, **kwargs), sql, scale)
     if name not in ("previous_day_snapshot",):
         assert n > 0
+
+
+def test_page_sorted_by_deaths_descending(spark, scale):
+    sql = ref.with_facts(f"""
+        SELECT * FROM (
+          SELECT CAST(row_number() OVER (ORDER BY deaths DESC NULLS LAST, country) AS INTEGER)
+                 AS position, country, confirmed, deaths
+          FROM (SELECT country, {ref._CROSS} FROM latest GROUP BY country) t
+        ) p WHERE position BETWEEN 6 AND 10""", ref.LATEST)
+    page = d.latest_totals_page(spark, scale, sort_by="deaths", ascending=False, page=1, size=5)
+    assert assert_matches(page, sql, scale) == 5
+
+
+def test_search_and_filter_options_with_words(spark, scale):
+    table = ref.with_facts(f"SELECT country, {ref._CROSS} FROM latest GROUP BY country", ref.LATEST)
+    sql = (f"SELECT * FROM ({table}) t WHERE contains(lower(country || ' ' || coalesce(CAST(confirmed AS VARCHAR), '') "
+           "|| ' ' || coalesce(CAST(deaths AS VARCHAR), '')), 'is') "
+           "AND contains(lower(country || ' ' || coalesce(CAST(confirmed AS VARCHAR), '') "
+           "|| ' ' || coalesce(CAST(deaths AS VARCHAR), '')), '1')")
+    assert assert_matches(d.latest_totals_search(spark, scale, "IS 1"), sql, scale) > 0
+    options = ref.with_facts("""
+        SELECT DISTINCT 'country' AS field, country AS value FROM facts
+        WHERE contains(lower(country), 'a') AND contains(lower(country), 'o')
+        UNION ALL SELECT 'first_date', strftime(min(date), '%Y-%m-%d') FROM facts
+        UNION ALL SELECT 'last_date', strftime(max(date), '%Y-%m-%d') FROM facts""")
+    assert assert_matches(d.filter_options(spark, scale, "A o"), options, scale) > 2
