@@ -15,16 +15,17 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: link every larger neighbour
     of a node to the smallest one, then every smaller neighbour. Both keep
     the components and need a logarithmic number of rounds in practice. The
-    minimum per node combines before the shuffle and the joins can be split,
-    so one node may have any number of neighbours.
+    minimum per node combines before the shuffle. It is saved before it is
+    joined, so that Spark can split a node with very many neighbours.
     """
     links = saved(ordered(edges), "links")
     mark = fingerprint(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low"))
+        lowest = saved(both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low")), "lowest")
         large = ordered(both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = saved(large, "links")
+        lowest = saved(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         small = large.join(lowest, "a")
         links = saved(ordered(small.select("b", "low").toDF("a", "b")
                               .unionByName(lowest.toDF("a", "b"))), "links")

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.common import id_and_text, read_documents, text_bytes, unused_name
+from cumulus.llm.common import id_and_text, read_documents, saved, text_bytes, unused_name
 from cumulus.llm.seen_filter import PARTS_DDL, SeenFilter, all_set, probes, seen_twice
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -72,9 +72,10 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int = FILTER_
                 [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()),
                  pa.array([r[2] for r in rows], pa.list_(pa.int32()))], names=["doc_id", "key", "at"])
 
-    lines = texts.mapInArrow(suspects, "doc_id long, key binary, at array<int>")
-    owners = (lines.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("key", "first"))
+    lines = saved(texts.mapInArrow(suspects, "doc_id long, key binary, at array<int>"), "suspected_lines")
+    # Saved before the join, so that Spark can split a line that very many documents share.
+    owners = saved(lines.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                   .filter("first < last").select("key", "first"), "line_owners")
     drop, key, text = (unused_name(docs, c) for c in ("drop", "drop_id", "whole_text"))
     drops = (lines.join(owners, "key").filter("doc_id > first").groupBy(F.col("doc_id").alias(key))
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("at")))).alias(drop)))
