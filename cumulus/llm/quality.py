@@ -121,6 +121,15 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     return id_and_text(docs).mapInArrow(run, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, network: Network, least: float = 0.5) -> DataFrame:
+    """The rows of `docs` whose text scores `least` or more, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([network.score(t or b"") >= least for t in text_bytes(batch)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def remainder(of: int) -> Column:
     """crc32 of the doc_id's digits, modulo `of`: a fixed fold for each document."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(of))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cumulus.llm.automaton import compile_patterns
-from cumulus.llm.secrets import RULES, find_secrets, secrets_digest
+from cumulus.llm.secret_scan import RULES, find_secrets, secrets_digest
 from llm.documents import ODD, documents
 
 # All credentials in this file are made up for the tests.
