@@ -19,8 +19,8 @@ from cumulus.llm.block_counts import count_in_corpus, counts_of_keys, in_blocks
 from cumulus.llm.common import id_and_text, read_documents, text_bytes
 from cumulus.llm.seen_filter import PARTS_DDL, SeenFilter, all_set, probes, seen_twice
 
-LENGTH, ANCHOR, EVERY = 200, 48, 24
-FILTER_BITS = 1 << 28
+LENGTH, ANCHOR, EVERY = 200, 48, 32
+FILTER_BITS = 1 << 27
 KEY_BITS = 60
 STRETCH = 1 << 18
 BYTE = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
