@@ -17,10 +17,10 @@ def sized(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, b
 
     The side is persisted (memory, spilling to disk) so the count and the
     join share one computation; if an executor is lost its blocks are
-    recomputed from lineage. Counting stops at limit + 1 rows.
+    recomputed from lineage.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    small = kept.limit(limit + 1).count() <= limit
+    small = kept.count() <= limit
     return kept, small
 
 

@@ -28,7 +28,7 @@ from cumulus.sources.feed import CaseFeed, read_parquet_feed
 def write_facts(facts: DataFrame, path: str) -> None:
     """Store case facts partitioned by date, replacing any previous table."""
     (facts.hint("rebalance", "date").write.mode("overwrite")
-     .partitionBy("date").parquet(path))
+     .option("partitionOverwriteMode", "static").partitionBy("date").parquet(path))
 
 
 def overwrite_dates(facts: DataFrame, path: str) -> None:
@@ -60,6 +60,11 @@ def ingest_parquet_feed(spark: SparkSession, source_dir: str, target: str) -> Da
     return ingest(spark, read_parquet_feed(spark, source_dir), target)
 
 
+def store_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a feed's case facts in a table kept per source; returns the stored table."""
+    return ingest_parquet_feed(spark, source_dir, work_path(spark, "case_facts", source_key(source_dir)))
+
+
 DASHBOARD_OUTPUTS = ("country_series", "latest_totals", "marker_layers", "highlights")
 
 
@@ -124,20 +129,14 @@ def apply_revisions_in_place(spark: SparkSession, facts_path: str, revisions: Da
                              marker: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Merge corrections released up to `cutoff` into stored facts, in place.
 
-    Only revisions newer than the recorded high-water mark are read; as
-    they are newer than everything merged before, their winners win over
-    the stored values too. The dates they touch are rewritten; the mark
-    is recorded last. A rerun with the same cutoff finds nothing new, and
-    a run stopped before recording the mark merges the same winners again,
-    which changes nothing: a cell already corrected gets the same value
-    and an inserted cell is now matched rather than inserted twice.
+    Winners are chosen among all corrections up to the cutoff, because one
+    released earlier can be delivered later. The dates they touch are
+    rewritten; the greatest release time is recorded last, for monitoring.
+    Merging again changes nothing: a cell already corrected gets the same
+    value and an inserted cell is now matched rather than inserted twice.
     """
     checkpoint_dir(spark)
-    done = applied_through(spark, marker)
-    rows = rv.revision_cells(revisions, cutoff)
-    if done is not None:
-        rows = rows.filter(F.col("released_at") > F.lit(done))
-    winners = rv.winners_of(rv.distinct_revisions(rows)).checkpoint()
+    winners = rv.winners_of(rv.distinct_revisions(rv.revision_cells(revisions, cutoff))).checkpoint()
     dates = [r.report_date for r in winners.select("report_date").distinct().collect()]
     if dates:
         stored = read_facts(spark, facts_path).filter(F.col("date").isin(*dates))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cumulus.plans.jobs import write_facts
 from cumulus.operators import quality
 from cumulus.operators.snapshots import latest_snapshot
 from cumulus.sources.feed import WIDE_TABLES, read_parquet_feed
@@ -83,8 +84,7 @@ def write_quarantine(spark: SparkSession, source_dir: str, quarantine_path: str,
     """
     facts = read_parquet_feed(spark, source_dir).facts()
     quality.quarantine_cells(facts).write.mode("overwrite").parquet(quarantine_path)
-    (quality.clean_cells(facts).write.mode("overwrite").partitionBy("date")
-     .parquet(clean_path))
+    write_facts(quality.clean_cells(facts), clean_path)
     return {"quarantine": spark.read.parquet(quarantine_path).count(),
             "clean": spark.read.parquet(clean_path).count()}
 

@@ -8,6 +8,7 @@ from its progress instead of starting over.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cumulus.plans.jobs import source_key
 from cumulus.plans.revisions import REVISIONS_TABLE
@@ -25,16 +26,27 @@ def revisions_source(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/{{{REVISIONS_TABLE}.parquet}}"
 
 
+def stream_state(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Folder of a job's state: one for each source and version of its corrections file.
+
+    A replaced file is a new feed, which the old progress says nothing about.
+    """
+    version = (spark.read.parquet(revisions_source(source_dir))
+               .select(F.col("_metadata.file_modification_time").alias("at"), F.col("_metadata.file_size").alias("size"))
+               .agg(F.max("at").cast("string"), F.max("size")).first())
+    return work_path(spark, job, source_key(f"{source_dir.rstrip('/')} {version[0]} {version[1]}"))
+
+
 def stream_revisions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the corrections feed into a table of current winners per cell."""
-    base = work_path(spark, "revision_upsert", source_key(source_dir))
+    base = stream_state(spark, "revision_upsert", source_dir)
     source = revisions_source(source_dir)
     return streaming.run_revision_upsert(spark, source, f"{base}/winners", f"{base}/progress")
 
 
 def stream_latest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the corrected latest-day country table current from the corrections stream."""
-    base = work_path(spark, "latest_totals_stream", source_key(source_dir))
+    base = stream_state(spark, "latest_totals_stream", source_dir)
     source = revisions_source(source_dir)
     feed = read_parquet_feed(spark, source_dir)
     return streaming.run_latest_totals_stream(spark, feed, source, f"{base}/state",

@@ -37,8 +37,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path for a job's tables under the shared folder."""
-    return "/".join([checkpoint_dir(spark).rstrip("/"), "cumulus", *parts])
+    """A path for a job's tables under the shared folder.
+
+    It is the same in every application, so stored tables and stream progress
+    outlive a restart; Spark's own checkpoints get a new folder each time.
+    """
+    own = checkpoint_dir(spark)
+    return "/".join([(spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/"), "cumulus", *parts])
 
 
 def fresh_work_path(spark: SparkSession, name: str) -> str:

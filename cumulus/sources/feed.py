@@ -48,11 +48,6 @@ class WideTable:
         """Raw name of an identifier column ('country', 'province', 'lat', 'lon')."""
         return self.layout.identifiers[fact_name]
 
-    def has_rows(self) -> bool:
-        """Whether any wide table has a row; reads at most one row of each."""
-        return any(t.df.select(t.column("country")).limit(1).count() > 0
-                   for t in self.tables.values())
-
     @cached_property
     def input_splits(self) -> int:
         """Number of scan tasks Spark plans for the table (no data is read)."""

@@ -78,6 +78,23 @@ def test_apply_revisions_in_place_is_incremental_and_idempotent(spark, sf001, sc
     assert same_rows(replay, expected)
 
 
+def test_an_older_correction_delivered_late_is_applied(spark, sf001, scratch):
+    facts_path, marker = f"{scratch}/facts", f"{scratch}/applied"
+    facts = jobs.ingest_parquet_feed(spark, sf001, facts_path)
+    revisions = plans_rv.read_revisions(spark, sf001)
+    middle = dt.datetime(2022, 6, 1)
+    newer, older = revisions.filter(F.col("released_at") > middle), revisions.filter(F.col("released_at") <= middle)
+    assert not older.isEmpty() and facts.count() > 0
+    jobs.apply_revisions_in_place(spark, facts_path, newer, marker)
+    final = jobs.apply_revisions_in_place(spark, facts_path, newer.unionByName(older), marker)
+    assert same_rows(final, plans_rv.apply_revisions(spark, sf001))
+
+
+def test_stored_cases_are_replaced_by_a_rerun(spark, sf001):
+    for _ in range(2):
+        assert same_rows(jobs.store_cases(spark, sf001), dashboard.load_cases(spark, sf001))
+
+
 def test_refresh_adds_new_days_and_fixes_changed_cells(spark, sf001, scratch):
     feed = read_parquet_feed(spark, sf001)
     target = f"{scratch}/facts"
