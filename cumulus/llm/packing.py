@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cumulus.llm.common import id_and_text, read_documents, saved
 
@@ -40,9 +41,19 @@ def encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@cache
+def patient_encoder(folder: str) -> Tokenizer:
+    """The same vocabulary in a slower form that takes white space of any length."""
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 def token_ids(text: str, folder: str) -> np.ndarray:
     """A document's ids, with the id that ends it."""
-    return np.append(encoder(folder).encode_to_numpy(text, allowed_special=set(SPECIAL)), END_ID).astype("<u4")
+    try:
+        ids = encoder(folder).encode_to_numpy(text, allowed_special=set(SPECIAL))
+    except ValueError:  # the fast form gives up on about a million white-space characters in a row
+        ids = patient_encoder(folder).encode(text, add_special_tokens=False).ids
+    return np.append(ids, END_ID).astype("<u4")
 
 
 def pieces(docs: DataFrame, capacity: int, folder: str) -> DataFrame:
