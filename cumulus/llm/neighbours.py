@@ -1,9 +1,10 @@
-"""Nearest neighbours by inner product, from a forest of random-projection trees.
+"""Nearest neighbours by inner product, from forests of random-projection trees.
 
-The trees are grown on a bounded sample; every vector is then put into its
-leaf of each tree. A query searches all trees through one priority queue
-that always opens the branch with the smallest distance to a passed split.
-The vectors of its leaves are compared exactly.
+Vectors are dealt into blocks, and each block grows its own forest over all
+its vectors. Every query is sent to every block. There it searches all trees
+through one priority queue that always opens the branch with the smallest
+distance to a passed split, and is compared exactly with the vectors of the
+leaves it reaches. The best of each block are then ranked together.
 """
 
 from __future__ import annotations
@@ -17,11 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.llm.common import saved
-
-SAMPLE = 20_000  # vectors on which trees are grown, at most
-TREES, LEAF, LEAVES = 12, 200, 100
-GROUP = 20_000  # vectors of a leaf compared in one task; a fuller leaf is split
+TREES, LEAF, LEAVES = 16, 64, 40
+BLOCKS, BLOCK_ROWS = 24, 250_000  # at least so many blocks, of about so many vectors at most
+FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass
@@ -30,68 +29,84 @@ class Forest:
 
     normals: np.ndarray
     thresholds: np.ndarray
-    children: np.ndarray
+    children: list[tuple[int, int]]
     roots: list[int]
-    leaves: int
+    leaves: list[np.ndarray]
 
 
-def grow(sample: np.ndarray, trees: int, leaf: int, seed: int = 1) -> Forest:
-    """Split at the median along the line between two random points until at most `leaf` are left."""
+def grow(vectors: np.ndarray, trees: int, leaf: int, seed: int = 1) -> Forest:
+    """Split at the median along the line between two random points until at most `leaf` rows are left."""
     rng = np.random.default_rng(seed)
-    normals, thresholds, children, leaves = [], [], [], 0
+    normals, thresholds, children, leaves = [], [], [], []
 
     def split(rows: np.ndarray) -> int:
-        nonlocal leaves
         if len(rows) > leaf:
             for _ in range(5):
-                a, b = sample[rng.choice(rows, 2, replace=False)]
-                along = sample[rows] @ (a - b)
+                a, b = vectors[rng.choice(rows, 2, replace=False)]
+                along = vectors[rows] @ (a - b)
                 middle = float(np.median(along))
                 left = along < middle
                 if left.any():
-                    node = len(normals)
-                    normals.append((a - b) / np.linalg.norm(a - b))
-                    thresholds.append(middle / np.linalg.norm(a - b))
-                    children.append(None)
+                    node, length = len(normals), np.linalg.norm(a - b)
+                    normals.append((a - b) / length)
+                    thresholds.append(middle / length)
+                    children.append((0, 0))
                     children[node] = split(rows[left]), split(rows[~left])
                     return node
-        leaves += 1
-        return -leaves
-
-    roots = [split(np.arange(len(sample))) for _ in range(trees)]
-    width = sample.shape[1]
-    return Forest(np.array(normals).reshape(-1, width), np.array(thresholds), np.array(children, int).reshape(-1, 2), roots, leaves)
-
-
-def own_leaves(forest: Forest, vectors: np.ndarray) -> np.ndarray:
-    """The leaf of each vector in every tree."""
-    out = np.empty((len(vectors), len(forest.roots)), np.int64)
-    for t, root in enumerate(forest.roots):
-        at = np.full(len(vectors), root)
-        while (inner := np.flatnonzero(at >= 0)).size:
-            node = at[inner]
-            side = np.einsum("ij,ij->i", vectors[inner], forest.normals[node]) >= forest.thresholds[node]
-            at[inner] = forest.children[node, side.astype(int)]
-        out[:, t] = -at - 1
-    return out
-
-
-def nearest_leaves(forest: Forest, query: np.ndarray, most: int) -> list[int]:
-    """Leaves in the order in which one queue over all trees reaches them."""
-    margins = (forest.normals @ query - forest.thresholds).tolist()
+        leaves.append(rows)  # few enough, or all alike
+        return -len(leaves)
+
+    roots = [split(np.arange(len(vectors))) for _ in range(trees)]
+    return Forest(np.array(normals).reshape(-1, vectors.shape[1]), np.array(thresholds), children, roots, leaves)
+
+
+def nearest_leaves(forest: Forest, margins: list[float], most: int) -> list[np.ndarray]:
+    """Leaves in the order in which one queue over all trees reaches them; `margins` are the query's distances to the splits."""
     queue, found = [(0.0, root) for root in forest.roots], []
     heapq.heapify(queue)
     while queue and len(found) < most:
         passed, node = heapq.heappop(queue)
         while node >= 0:
             margin = margins[node]
-            near, far = (1, 0) if margin >= 0 else (0, 1)
-            heapq.heappush(queue, (max(passed, abs(margin)), int(forest.children[node, far])))
-            node = int(forest.children[node, near])
-        found.append(-node - 1)
+            far, near = forest.children[node]
+            if margin < 0:
+                near, far = far, near
+            heapq.heappush(queue, (max(passed, abs(margin)), far))
+            node = near
+        found.append(forest.leaves[-node - 1])
     return found
 
 
+class Block:
+    """The vectors of one block with their forest."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int):
+        once = list({(i, v.tobytes()): n for n, (i, v) in enumerate(zip(ids.tolist(), vectors))}.values())
+        self.ids, self.vectors = ids[once], vectors[once]
+        # One more component gives all vectors the same length: the largest inner product is then the closest.
+        square = np.einsum("ij,ij->i", self.vectors, self.vectors)
+        self.forest = grow(np.column_stack([self.vectors, np.sqrt(square.max() - square)]), trees, LEAF)
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, leaves: int) -> pa.RecordBatch:
+        """The best k of the block for each query, ties at the end included in the order of their ids."""
+        margins = queries @ self.forest.normals[:, :-1].T - self.forest.thresholds
+        columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
+        for own, query, margin in zip(ids, queries, margins):
+            reached = np.zeros(len(self.ids), bool)
+            reached[np.concatenate(nearest_leaves(self.forest, margin.tolist(), leaves))] = True
+            rows = np.flatnonzero(reached & (self.ids != own))
+            near = self.vectors[rows]
+            # Row by row, so that equal vectors get exactly equal scores.
+            score = np.einsum("ij,ij->i", near, np.broadcast_to(query, near.shape))
+            if len(score) > k:
+                close = np.flatnonzero(score >= np.partition(score, -k)[-k])
+                rows, score = rows[close], score[close]
+            best = np.lexsort((self.ids[rows], -score))[:k]
+            for column, values in zip(columns, (np.full(len(best), own), self.ids[rows[best]], score[best])):
+                column.append(values)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["query_id", "vec_id", "score"])
+
+
 def usable(vector: str = "embedding") -> Column:
     """Whether a vector is neither null nor zero and all its components are finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -99,8 +114,7 @@ def usable(vector: str = "embedding") -> Column:
 
 
 def as_matrix(column: pa.Array) -> np.ndarray:
-    rows = len(column)
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1) if rows else np.zeros((0, 1))
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, trees: int = TREES, leaves: int = LEAVES) -> DataFrame:
@@ -110,63 +124,36 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, trees: int = TREES
     smaller vec_id. A row is not its own neighbour. Vectors that are null,
     zero, not finite or of another length than most take no part, nor do rows
     without a vec_id; repeated rows count once. An empty table gives an empty
-    table. Other columns are not read.
+    table. Other columns are not read. `leaves` is how many leaves a query
+    opens in each block: more find more of the true neighbours.
     """
-    spark = vectors.sparkSession
     rows = (vectors.withColumn("is_query", F.coalesce(queries, F.lit(False))).filter(usable() & F.col("vec_id").isNotNull())
             .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"), "is_query"))
-    width, norm, total = rows.agg(F.mode(F.size("v"), True), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)), F.count("*")).first()
-    if not total:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.filter(F.size("v") == width)
-    sample = np.array([r.v for r in rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("v").collect()])
-
-    def lifted(v: np.ndarray) -> np.ndarray:
-        """With one more component that gives all vectors the same length: the largest inner product is then the closest."""
-        return np.column_stack([v, np.sqrt(np.maximum(norm - np.einsum("ij,ij->i", v, v), 0))])
-
-    forest = spark.sparkContext.broadcast(grow(lifted(sample), trees, max(20, LEAF * len(sample) // total)))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = own_leaves(forest.value, lifted(as_matrix(batch.column("v")))) if len(batch) else np.zeros((0, 1), int)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.tolist(), pa.list_(pa.int64()))], names=["vec_id", "v", "is_query", "leaf"])
-
-    placed = saved(rows.mapInArrow(place, "vec_id long, v array<double>, is_query boolean, leaf array<long>"), "placed_vectors")
-    # One count per leaf; the number of leaves is bounded by the sample.
-    full = {r.leaf: 1 + r["count"] // GROUP for r in placed.select(F.explode("leaf").alias("leaf")).groupBy("leaf").count().filter(f"count >= {GROUP}").collect()}
+    width, total = rows.agg(F.mode(F.size("v"), True), F.count("*")).first()
+    rows = rows.filter(F.size("v") == F.lit(width))
+    blocks = BLOCKS + total // BLOCK_ROWS
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reads each block's vectors, then its queries, which are never held together."""
+        at, members, block = None, [], None
         for batch in batches:
-            if len(batch):
-                v = as_matrix(batch.column("v"))
-                found = [[(leaf, part) for leaf in nearest_leaves(forest.value, np.append(q, 0.0), leaves) for part in range(full.get(leaf, 1))] for q in v]
-                at = np.repeat(np.arange(len(v)), [len(f) for f in found])
-                leaf, part = (pa.array([x[i] for f in found for x in f], pa.int64()) for i in (0, 1))
-                yield pa.RecordBatch.from_arrays([batch.column("vec_id").take(pa.array(at)), batch.column("v").take(pa.array(at)), leaf, part],
-                                                 names=["query_id", "v", "leaf", "part"])
-
-    parts = F.coalesce(F.element_at(F.create_map(*[F.lit(x).cast("long") for kv in full.items() for x in kv]), F.col("leaf")), F.lit(1)) if full else F.lit(1)
-    members = (placed.select("vec_id", "v", F.explode("leaf").alias("leaf"))
-               .withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("long")))
-    asked = placed.filter("is_query").select("vec_id", "v").mapInArrow(search, "query_id long, v array<double>, leaf long, part long")
-
-    def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
-        q_id, m_id, best = queries["query_id"].to_numpy(), members["vec_id"].to_numpy(), []
-        if len(q_id) and len(m_id):
-            q, m = as_matrix(queries["v"].combine_chunks()), as_matrix(members["v"].combine_chunks())
-            for i in range(len(q)):
-                # Row by row, so that equal vectors get exactly equal scores.
-                score = np.einsum("ij,ij->i", m, np.broadcast_to(q[i], m.shape))
-                score[m_id == q_id[i]] = -np.inf
-                close = np.flatnonzero(score >= np.partition(score, -k)[-k]) if len(score) > k else np.arange(len(score))
-                close = close[np.lexsort((m_id[close], -score[close]))][:k]
-                best += [(q_id[i], m_id[j], score[j]) for j in close if m_id[j] != q_id[i]]
-        columns = list(zip(*best)) or [()] * 3
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
-
-    found = (asked.groupBy("leaf", "part").cogroup(members.groupBy("leaf", "part"))
-             .applyInArrow(compare, "query_id long, vec_id long, score double").distinct())
+            key = batch.column("block").to_numpy() * 2 + batch.column("asks").to_numpy()
+            edges = np.flatnonzero(np.diff(key, prepend=-1, append=-1))
+            for a, b in zip(edges, edges[1:]):
+                if key[a] // 2 != at:
+                    at, members, block = key[a] // 2, [], None
+                ids, v = batch.column("vec_id")[a:b].to_numpy(), as_matrix(batch.column("v")[a:b])
+                if not key[a] % 2:
+                    members.append((ids, v))
+                elif members:
+                    block = block or Block(*map(np.concatenate, zip(*members)), trees)
+                    yield block.search(ids, v, k, leaves)
+
+    members = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("long").alias("block"), F.lit(0).alias("asks"), "vec_id", "v")
+    asked = rows.filter("is_query").select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+                                           F.lit(1).alias("asks"), "vec_id", "v")
+    found = (members.unionByName(asked).repartition("block").sortWithinPartitions("block", "asks", "vec_id")
+             .mapInArrow(search, FOUND).distinct())
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
