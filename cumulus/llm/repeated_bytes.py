@@ -2,8 +2,9 @@
 
 A string of 200 bytes holds several anchors: 48-byte strings picked by their
 hash alone, wherever they stand. If one anchor in it is unique, so is the
-whole string. A filter of anchors seen twice therefore leaves few strings,
-and only those are counted across the corpus, by a 60-bit hash.
+whole string. A bitmap of repeated anchors therefore leaves few strings, and
+only texts that have some are shuffled. Their strings are counted across the
+corpus by a 60-bit hash.
 """
 
 from __future__ import annotations
@@ -12,15 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm.block_counts import count_in_corpus, counts_of_keys, in_blocks
-from cumulus.llm.common import id_and_text, read_documents, text_bytes
-from cumulus.llm.seen_filter import PARTS_DDL, SeenFilter, all_set, probes, seen_twice
+from cumulus.llm.common import id_and_text, read_documents, saved, text_bytes
 
-LENGTH, ANCHOR, EVERY = 200, 48, 24
-FILTER_BITS = 1 << 28
+LENGTH, ANCHOR, EVERY = 200, 48, 16
+MAP_BITS = 28  # the bitmap of repeated anchors has 2**28 bits, at any input size
+RANGE_BITS = 11  # anchors are counted in 2**11 ranges of their hashes
+ANCHORS_AT_ONCE = 1 << 22
 KEY_BITS = 60
 STRETCH = 1 << 18
 BYTE = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
@@ -37,15 +40,16 @@ def powers(base: int, n: int) -> np.ndarray:
 UP, DOWN = powers(BASE, STRETCH + LENGTH), powers(INVERSE, STRETCH + LENGTH)
 
 
-def hashes(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
-    """Hashes of all strings of each length, by where they start, from one running sum."""
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE[data] * UP[:len(data)], dtype=np.uint64)])
-    out = []
-    for n in lengths:
-        h = (total[n:] - total[:-n]) * DOWN[:len(total) - n] if len(data) >= n else np.zeros(0, np.uint64)
-        h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        out.append(h ^ h >> np.uint64(32))
-    return out
+def running_sum(data: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any string of `data` follows."""
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE[data] * UP[:len(data)], dtype=np.uint64)])
+
+
+def hashes(total: np.ndarray, length: int, at: np.ndarray | slice) -> np.ndarray:
+    """Hashes of the strings of one length that start `at` these places."""
+    h = (total[length:][at] - total[:-length][at]) * DOWN[:len(total) - length][at]
+    h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ h >> np.uint64(32)
 
 
 def stretches(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -55,26 +59,83 @@ def stretches(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
         yield start, data[start:start + STRETCH + LENGTH - 1]
 
 
-def picked(anchor: np.ndarray) -> np.ndarray:
-    """The positions of anchors: those whose hash says so."""
-    return np.flatnonzero(anchor % np.uint64(EVERY) == 0)
+def picked(total: np.ndarray, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """(position, hash) of anchors from `start` on: the strings whose hash says so."""
+    anchor = hashes(total, ANCHOR, slice(start, None))
+    at = np.flatnonzero(anchor % np.uint64(EVERY) == 0)
+    return at + start, anchor[at]
+
+
+def repeated_anchors(texts: DataFrame) -> bytes:
+    """A bitmap, by the first bits of their hash, of the anchors found more than once.
+
+    Tasks send 40 bits of each distinct anchor's hash, sorted and as
+    differences, split by range; every range is counted on its own.
+    """
+    low = 40 - RANGE_BITS
+
+    def rows(anchors: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(anchors) >> np.uint64(24), return_counts=True)
+        keys = np.repeat(keys, np.minimum(counts, 2)).astype(np.int64)
+        edges = np.searchsorted(keys, np.arange(2**RANGE_BITS + 1) << low)
+        parts = [(i, np.diff(keys[a:b] - (i << low), prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+                 for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())], names=["range", "keys"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for text in text_bytes(batch):
+                for start, data in stretches(text):
+                    # The overlap's anchors were added with the stretch before.
+                    found.append(picked(running_sum(data), LENGTH - ANCHOR if start else 0)[1])
+                    size += len(found[-1])
+                    if size > ANCHORS_AT_ONCE:
+                        yield rows(found)
+                        found, size = [], 0
+        if found:
+            yield rows(found)
+
+    def count(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(np.frombuffer(k, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.int64) for k in table["keys"].to_pylist()]
+        distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
+        bits = np.zeros(2**(MAP_BITS - RANGE_BITS), bool)
+        bits[distinct[counts > 1] >> (40 - MAP_BITS)] = True
+        return pa.table({"range": table["range"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+
+    width, out = 2**(MAP_BITS - RANGE_BITS) // 8, bytearray(2**MAP_BITS // 8)
+    for row in texts.mapInArrow(gather, "range int, keys binary").groupBy("range").applyInArrow(count, "range int, bits binary").collect():
+        out[row.range * width:(row.range + 1) * width] = row.bits
+    return bytes(out)
 
 
 def suspects(text: bytes, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(start, key) of each long string whose anchors all seem to repeat."""
     starts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for start, data in stretches(text):
-        anchor, whole = hashes(data, ANCHOR, LENGTH)
-        at = picked(anchor)
-        unique = np.zeros(len(anchor) + 1, np.int64)
-        unique[at[~all_set(known, probes(anchor[at], FILTER_BITS))] + 1] = 1
+        total = running_sum(data)
+        at, anchor = picked(total)
+        bit = (anchor >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+        unique = np.zeros(len(data) - ANCHOR + 2, np.int32)
+        unique[at[known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 0] + 1] = 1
         unique = np.cumsum(unique)
-        left = np.flatnonzero(unique[LENGTH - ANCHOR + 1:] == unique[:len(whole)])
-        starts.append(left + start)
-        keys.append(whole[left] >> np.uint64(64 - KEY_BITS))
+        left = np.flatnonzero(unique[LENGTH - ANCHOR + 1:] == unique[:len(data) - LENGTH + 1])
+        if len(left):
+            starts.append(left + start)
+            keys.append(hashes(total, LENGTH, left) >> np.uint64(64 - KEY_BITS))
     return np.concatenate(starts), np.concatenate(keys)
 
 
+def texts_with(texts: DataFrame, known: Broadcast, repeats: bool) -> DataFrame:
+    """The texts that have strings which seem to repeat, or those that have none."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(known.value, np.uint8)
+        for batch in batches:
+            yield batch.filter(pa.array([(len(suspects(t, table)[0]) > 0) == repeats for t in text_bytes(batch)], pa.bool_()))
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): texts without repeated strings of 200 bytes.
 
@@ -84,22 +145,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     null doc_ids too; an empty table gives an empty table. Other columns are
     not read.
     """
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = SeenFilter(FILTER_BITS)
-        for batch in batches:
-            found = []
-            for text in text_bytes(batch):
-                for start, data in stretches(text):
-                    anchor = hashes(data, ANCHOR)[0]
-                    if start:  # the overlap's anchors were added with the stretch before
-                        anchor = anchor[LENGTH - ANCHOR:]
-                    found.append(anchor[picked(anchor)])
-            if found:
-                seen.add(np.concatenate(found))
-        yield from seen.parts()
-
-    known = docs.sparkSession.sparkContext.broadcast(seen_twice(id_and_text(docs).mapInArrow(fill, PARTS_DDL), FILTER_BITS))
-    blocks, bits = in_blocks(docs)
+    texts = id_and_text(docs)
+    known = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts))
+    untouched = texts_with(texts, known, False).select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept"))
+    blocks, bits = in_blocks(saved(texts_with(texts, known, True), "repeating_texts"))
 
     def block_keys(table: pa.Table) -> tuple[list[bytes], list[np.ndarray], np.ndarray]:
         texts, repeats = text_bytes(table), np.frombuffer(known.value, np.uint8)
@@ -128,8 +179,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     counted = answers.filter("block is not null").select("block", "kind", "part", "counts")
-    return blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return untouched.unionByName(blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def repeated_bytes_digest(spark: SparkSession, source_dir: str) -> DataFrame:
