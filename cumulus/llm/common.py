@@ -45,7 +45,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     it with an executor.
     """
     path = fresh_work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
