@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans.jobs import write_facts
+from cumulus.plans.jobs import source_key, write_facts
 from cumulus.operators import quality
 from cumulus.operators.snapshots import latest_snapshot
+from cumulus.session import work_path
 from cumulus.sources.feed import WIDE_TABLES, read_parquet_feed
 
 
@@ -88,3 +89,9 @@ def write_quarantine(spark: SparkSession, source_dir: str, quarantine_path: str,
     return {"quarantine": spark.read.parquet(quarantine_path).count(),
             "clean": spark.read.parquet(clean_path).count()}
 
+
+def store_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store quarantined cells and clean facts in tables kept per source; returns the quarantined cells."""
+    base = work_path(spark, "quarantine", source_key(source_dir))
+    write_quarantine(spark, source_dir, f"{base}/cells", f"{base}/clean_facts")
+    return spark.read.parquet(f"{base}/cells")

@@ -41,7 +41,7 @@ def stream_revisions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the corrections feed into a table of current winners per cell."""
     base = stream_state(spark, "revision_upsert", source_dir)
     source = revisions_source(source_dir)
-    return streaming.run_revision_upsert(spark, source, f"{base}/winners", f"{base}/progress")
+    return streaming.run_revision_upsert(spark, source, f"{base}/winner_batches", f"{base}/batch_progress")
 
 
 def stream_latest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,5 +49,5 @@ def stream_latest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     base = stream_state(spark, "latest_totals_stream", source_dir)
     source = revisions_source(source_dir)
     feed = read_parquet_feed(spark, source_dir)
-    return streaming.run_latest_totals_stream(spark, feed, source, f"{base}/state",
-                                              f"{base}/country_table", f"{base}/progress")
+    return streaming.run_latest_totals_stream(spark, feed, source, f"{base}/state_batches",
+                                              f"{base}/country_versions", f"{base}/batch_progress")

@@ -1,15 +1,14 @@
 """Structured Streaming over the corrections feed.
 
 Both jobs read the feed as a file stream and handle each micro-batch in
-`foreachBatch`: the batch is reduced to winners per cell, merged with the
-stored state and written back. A cell's winner is the greatest
-(released_at, revision_id) over every revision ever seen, so merging is
-associative, commutative and idempotent: the final tables do not depend
-on how the feed is cut into batches, a re-delivered or superseded
-revision changes nothing, and a batch replayed after a restart from the
-stream checkpoint writes the same rows again. No watermark is set, since
-no correction may be dropped for lateness; the state is the stored table
-itself, not a state store.
+`foreachBatch`: the batch is reduced to its winners per cell, which are added
+to the stored table as a folder of their own. Reading the table picks the
+winner of each cell among all folders: the greatest (released_at,
+revision_id) over every revision ever seen. So the result does not depend on
+how the feed is cut into batches, and a re-delivered or superseded revision
+changes nothing. A job stopped during a write leaves the other folders whole;
+after a restart the stream repeats that batch, which replaces only its own
+folder. No watermark is set, since no correction may be dropped for lateness.
 """
 
 from __future__ import annotations
@@ -52,44 +51,16 @@ def revision_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def read_winners(spark: SparkSession, path: str, months: list | None = None) -> DataFrame:
-    """A stored winners table, empty if it does not exist yet.
-
-    With `months`, only those report-month partitions are read.
-    """
+def read_winners(spark: SparkSession, path: str) -> DataFrame:
+    """The winner of each cell in a stored table, which may not exist yet."""
     if not exists(spark, path):
         return spark.createDataFrame([], WINNER_SCHEMA)
-    table = spark.read.parquet(path)
-    if months is not None and "report_month" in table.columns:
-        table = table.filter(F.col("report_month").isin(*months))
-    return table.select(*rv.WINNER_COLUMNS)
-
-
-def merge_winners(stored: DataFrame, batch_winners: DataFrame) -> DataFrame:
-    """Winner per cell over the stored winners and a batch's winners."""
-    return rv.winners_of(stored.unionByName(batch_winners))
-
-
-def report_month(column: str = "report_date"):
-    return F.trunc(F.col(column), "month").alias("report_month")
+    return rv.winners_of(spark.read.schema(WINNER_SCHEMA).parquet(path))
 
 
-def upsert_winners(batch: DataFrame, target: str) -> None:
-    """Merge one micro-batch into the winners table partitioned by report month.
-
-    Only the months present in the batch are read and rewritten. The
-    merged rows are checkpointed to the shared folder first, so the write
-    never reads the files it replaces.
-    """
-    spark = batch.sparkSession
-    batch_winners = rv.winners_of(rv.revision_cells(batch)).checkpoint()
-    months = [r.report_month for r in batch_winners.select(report_month()).distinct().collect()]
-    if not months:
-        return
-    stored = read_winners(spark, target, months)
-    merged = merge_winners(stored, batch_winners).select("*", report_month()).checkpoint()
-    (merged.hint("rebalance", "report_month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("report_month").parquet(target))
+def upsert_winners(cells: DataFrame, batch_id: int, target: str) -> None:
+    """Add the winners of one micro-batch to the table; repeating a batch replaces what it wrote."""
+    rv.winners_of(cells).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
 
 def run_revision_upsert(spark: SparkSession, source: str, target: str, progress: str,
@@ -101,7 +72,7 @@ def run_revision_upsert(spark: SparkSession, source: str, target: str, progress:
     """
     checkpoint_dir(spark)
     query = (revision_stream(spark, source, files_per_batch).writeStream
-             .foreachBatch(lambda df, _epoch: upsert_winners(df, target))
+             .foreachBatch(lambda df, batch_id: upsert_winners(rv.revision_cells(df), batch_id, target))
              .option("checkpointLocation", progress)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -116,40 +87,48 @@ def run_latest_totals_stream(spark: SparkSession, feed: CaseFeed, source: str, s
     Facts are the static side. When the feed has rows, only corrections of
     its last day or later can change the latest-day table, so only those
     winners are kept as state; the country table is recomputed from the
-    last day's facts and the state after each batch and replaces the
-    stored one.
+    last day's facts and the state after each batch. Each is stored as a new
+    version below `table`; the newest complete one is returned.
     """
     checkpoint_dir(spark)
     recent_only = feed.last_day is not None and feed.has_rows()
     days = [feed.last_day] if recent_only else []
 
-    def publish(winners: DataFrame) -> None:
-        facts = feed.facts(days=days)
+    def publish(version: int) -> None:
+        winners = read_winners(spark, state).checkpoint()
         unmatched = rv.unmatched_winners(winners, feed.keys(), feed.days)
-        country_table = summaries.latest_totals(rv.merge_revisions(facts, winners, unmatched))
-        country_table.write.mode("overwrite").parquet(table)
+        country_table = summaries.latest_totals(rv.merge_revisions(feed.facts(days=days), winners, unmatched))
+        country_table.write.mode("overwrite").parquet(f"{table}/version={version}")
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         cells = rv.revision_cells(batch)
         if recent_only:
             cells = cells.filter(F.col("report_date") >= F.lit(feed.last_day))
-        merged = merge_winners(read_winners(spark, state), rv.winners_of(cells)).checkpoint()
-        merged.write.mode("overwrite").parquet(state)
-        publish(merged)
+        upsert_winners(cells, batch_id, state)
+        publish(batch_id + 1)
 
-    if not exists(spark, table):
-        publish(read_winners(spark, state))
+    if newest_version(spark, table) is None:
+        publish(0)
     query = (revision_stream(spark, source, files_per_batch).writeStream
              .foreachBatch(handle)
              .option("checkpointLocation", progress)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(table).orderBy("country")
+    return spark.read.parquet(newest_version(spark, table)).orderBy("country")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored table exists at `path`."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def newest_version(spark: SparkSession, table: str) -> str | None:
+    """The path of a table's newest version; one whose write was stopped doesn't count."""
+    if not exists(spark, table):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    versions = [int(f.getPath().getName().removeprefix("version=")) for f in files]
+    done = [v for v in versions if exists(spark, f"{table}/version={v}/_SUCCESS")]
+    return f"{table}/version={max(done)}" if done else None
