@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from cumulus.operators import maps, revisions as rv, summaries, totals
 from cumulus.operators.reshape import FACT_COLUMNS, FACT_SCHEMA
 from cumulus.operators.snapshots import latest_snapshot
-from cumulus.plans.revisions import read_revisions
 from cumulus.session import checkpoint_dir, work_path
 from cumulus.sources.feed import CaseFeed, read_parquet_feed
 
@@ -148,13 +147,6 @@ def apply_revisions_in_place(spark: SparkSession, facts_path: str, revisions: Da
     return read_facts(spark, facts_path)
 
 
-def store_revised_cases(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store a feed's case facts, merge all its corrections into that table and return it."""
-    base = work_path(spark, "revised_cases", source_key(source_dir))
-    ingest_parquet_feed(spark, source_dir, f"{base}/case_facts")
-    return apply_revisions_in_place(spark, f"{base}/case_facts", read_revisions(spark, source_dir), f"{base}/applied")
-
-
 def refresh_facts(spark: SparkSession, feed: CaseFeed, target: str) -> DataFrame:
     """Bring stored facts up to a new release of the wide tables.
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cumulus.plans import jobs, quality, streams
+from cumulus.plans import quality, streams
 from cumulus.plans import revisions as plans_rv
 from cumulus.sources.feed import read_parquet_feed
 from cumulus.streaming import revisions as streaming
@@ -91,7 +91,5 @@ def test_corrections_of_the_last_day_reach_every_output(spark, sf001, scratch):
     assert same_rows(streams.stream_latest_totals(spark, scratch), totals)
 
 
-def test_storing_jobs_return_their_tables(spark, sf001):
-    for _ in range(2):  # a rerun gives the same tables
-        assert same_rows(jobs.store_revised_cases(spark, sf001), plans_rv.apply_revisions(spark, sf001))
+def test_storing_the_quarantine_returns_its_table(spark, sf001):
     assert same_rows(quality.store_quarantine(spark, sf001), quality.quarantine_cells(spark, sf001))
