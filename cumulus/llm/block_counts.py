@@ -24,21 +24,25 @@ ANSWER = "kind int, part long, block long, counts binary, stats array<long>"
 Keys = Callable[[pa.Table], list[tuple[np.ndarray, np.ndarray]]]
 
 
-def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(doc_id, text, block) and the number of bits that number the blocks."""
+def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """(doc_id, text, block) and the number of bits that number the blocks of about `block_bytes` each."""
     texts = id_and_text(docs)
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + 100)).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
+    blocks = 1 + size // block_bytes
     return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))), int(blocks - 1).bit_length()
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers as their first bytes, then their second bytes and so on, which compresses well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers as their first bytes, then their second bytes and so on, as far as the largest one needs."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    columns = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((columns.shape[1], 8), np.uint8)
+    values[:, :data[0]] = columns.T
+    return values.view("<u8").ravel()
 
 
 def count_in_corpus(blocks: DataFrame, bits: int, keys_of: Keys, key_bits: list[int]) -> DataFrame:

@@ -26,6 +26,7 @@ RANGE_BITS = 11  # anchors are counted in 2**11 ranges of their hashes
 ANCHORS_AT_ONCE = 1 << 22
 KEY_BITS = 60
 STRETCH = 1 << 18
+BLOCK_BYTES = 2_500_000  # nearly every byte of a block can start a string to count
 BYTE = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
@@ -150,7 +151,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     untouched = texts_with(texts, known, False).select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept"))
-    blocks, bits = in_blocks(saved(texts_with(texts, known, True), "repeating_texts"))
+    blocks, bits = in_blocks(saved(texts_with(texts, known, True), "repeating_texts"), BLOCK_BYTES)
 
     def block_keys(table: pa.Table) -> tuple[list[bytes], list[np.ndarray], np.ndarray]:
         texts, repeats = text_bytes(table), np.frombuffer(known.value, np.uint8)
