@@ -7,6 +7,7 @@ profile here unpivots the feed unless it needs one row per cell.
 
 from __future__ import annotations
 
+import datetime as dt
 import unicodedata
 from functools import reduce
 
@@ -126,15 +127,8 @@ def duplicate_locations(feed: CaseFeed) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def normal_form(text: str | None) -> str | None:
-    """Unicode NFC, lower case, outer white space removed, inner runs made one space."""
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", text).lower().split())
-
-
 def normalized_name_udf():
-    """`normal_form` as an Arrow-batched pandas UDF.
+    """Unicode NFC, lower case and single inner spaces, as an Arrow-batched pandas UDF.
 
     The function is built here rather than at module level so that it is
     shipped to the Python workers by value: executors need only the
@@ -255,12 +249,13 @@ def downward_corrections_of_feed(feed: CaseFeed) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def feed_day_gaps(facts: DataFrame) -> DataFrame:
+def feed_day_gaps(facts: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Places whose reporting starts after the feed's first day or stops before its last.
 
     Per series key: first and last date with a non-null count and the
     number of such dates. Kept when the place starts late, stops early or
-    never reports; the feed's bounds are scalar subqueries over the facts.
+    never reports. Pass the feed's `first` and `last` day if they are known:
+    finding them takes another scan of the facts.
     The per-place aggregate combines map-side, so repeated rows of a place
     cost one row per task at the shuffle.
     """
@@ -268,7 +263,10 @@ def feed_day_gaps(facts: DataFrame) -> DataFrame:
     per_place = facts.groupBy(*SERIES_KEY).agg(
         F.min(reported).alias("first_day"), F.max(reported).alias("last_day"),
         F.count_distinct(reported).alias("filled_days"))
-    bounds = facts.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    if first and last:
+        bounds = F.struct(F.lit(first).alias("lo"), F.lit(last).alias("hi"))
+    else:
+        bounds = facts.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
     with_bounds = per_place.withColumn("_bounds", bounds)
     gap = (F.col("first_day").isNull() | (F.col("first_day") > F.col("_bounds.lo"))
            | (F.col("last_day") < F.col("_bounds.hi")))

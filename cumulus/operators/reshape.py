@@ -43,8 +43,10 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _date_of_position(days: list[dt.date]) -> str:
+def date_of_position(days: list[dt.date]) -> str:
     """SQL expression giving the date of generator position `pos`."""
+    if not days:
+        return "CAST(NULL AS DATE)"
     first = days[0]
     contiguous = all((d - first).days == i for i, d in enumerate(days))
     if contiguous:
@@ -64,6 +66,21 @@ def key_columns(layout: WideLayout) -> list[str]:
     ]
 
 
+def day_cells(wide: DataFrame, layout: WideLayout, days: list[dt.date]) -> str:
+    """SQL array of a row's cells on the given days; null on days the table lacks."""
+    types = {f.name: f.dataType for f in wide.schema.fields}
+    cells = []
+    for day in days:
+        raw = layout.days.get(day)
+        if raw is None:
+            cells.append("CAST(NULL AS BIGINT)")
+        elif isinstance(types[raw], T.LongType):
+            cells.append(quote(raw))
+        else:
+            cells.append(f"CAST({quote(raw)} AS BIGINT)")
+    return f"CAST(array({', '.join(cells)}) AS ARRAY<BIGINT>)" if not cells else f"array({', '.join(cells)})"
+
+
 def unpivot_days(wide: DataFrame, layout: WideLayout, outcome: str,
                  days: list[dt.date]) -> DataFrame:
     """Reshape a wide table into case facts for the given days.
@@ -75,22 +92,12 @@ def unpivot_days(wide: DataFrame, layout: WideLayout, outcome: str,
     if not days:
         empty = wide.sparkSession.createDataFrame([], FACT_SCHEMA)
         return empty
-    types = {f.name: f.dataType for f in wide.schema.fields}
-    cells = []
-    for day in days:
-        raw = layout.days.get(day)
-        if raw is None:
-            cells.append("CAST(NULL AS BIGINT)")
-        elif isinstance(types[raw], T.LongType):
-            cells.append(quote(raw))
-        else:
-            cells.append(f"CAST({quote(raw)} AS BIGINT)")
     exploded = wide.selectExpr(
         *key_columns(layout),
-        f"posexplode(array({', '.join(cells)})) AS (pos, cases)",
+        f"posexplode({day_cells(wide, layout, days)}) AS (pos, cases)",
     )
     return exploded.selectExpr(
-        f"{_date_of_position(days)} AS date",
+        f"{date_of_position(days)} AS date",
         "country", "province", f"{sql_string(outcome)} AS outcome",
         "lat", "lon", "cases",
     )

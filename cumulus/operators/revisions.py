@@ -15,12 +15,14 @@ therefore sends at most one row per task and group through a shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.operators.joins import join_checked
-from cumulus.operators.reshape import FACT_COLUMNS
+from cumulus.operators.reshape import FACT_COLUMNS, date_of_position, day_cells, key_columns, sql_string
+from cumulus.sources.feed import CaseFeed
 
 CELL_KEY = ["outcome", "country", "province", "report_date"]
 WINNER_COLUMNS = [*CELL_KEY, "cases", "released_at", "revision_id"]
@@ -68,6 +70,49 @@ def winners_of(revision_rows: DataFrame) -> DataFrame:
                     F.col("w.revision_id").alias("revision_id")))
 
 
+def revision_history(revisions: DataFrame) -> DataFrame:
+    """Every value a cell was corrected to, with the time span in which it was in force.
+
+    Of revisions released at the same time the one with the greatest id counts.
+    """
+    at_time = (distinct_revisions(revision_cells(revisions)).groupBy(*CELL_KEY, "released_at")
+               .agg(F.max(F.struct("revision_id", "cases")).alias("r")))
+    order = Window.partitionBy(*CELL_KEY).orderBy("released_at")
+    return at_time.select(*CELL_KEY, F.row_number().over(order).alias("version"), "r.cases", "r.revision_id",
+                          F.col("released_at").alias("valid_from"), F.lead("released_at").over(order).alias("valid_to"))
+
+
+def history_with(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """A revision history after a further delivery, in which older revisions may come late.
+
+    A history's rows are themselves revisions, and those it left out can never count again.
+    """
+    known = history.select("revision_id", F.col("valid_from").alias("released_at"), "outcome", F.col("country").alias("country_region"),
+                           F.col("province").alias("province_state"), "report_date", "cases")
+    return revision_history(known.unionByName(delivery.select(*known.columns)))
+
+
+def corrected_rows(feed: CaseFeed, winners: DataFrame) -> DataFrame:
+    """The feed's wide rows with all winners merged: keys and `cases`, one value per feed day.
+
+    A place that only winners know gets a row without coordinates. Winners
+    are first gathered per place, at most one per day.
+    """
+    place, parts = ["country", "province"], []
+    merged = (f"transform(cells, (x, pos) -> CASE WHEN map_contains_key(fixed, {date_of_position(feed.days)}) "
+              f"THEN fixed[{date_of_position(feed.days)}].cases ELSE x END) AS cases")
+    for outcome, table in feed.tables.items():
+        fixed = (winners.filter((F.col("outcome") == outcome) & day_predicate(F.col("report_date"), feed.days)).groupBy(*place)
+                 .agg(F.map_from_entries(F.collect_list(F.struct("report_date", F.struct("cases")))).alias("fixed")))
+        rows = table.df.selectExpr(*key_columns(table.layout), f"{day_cells(table.df, table.layout, feed.days)} AS cells")
+        new = fixed.join(rows.select(*place).distinct(), place, "left_anti").selectExpr(
+            *place, "CAST(NULL AS DOUBLE) AS lat", "CAST(NULL AS DOUBLE) AS lon",
+            f"array_repeat(CAST(NULL AS BIGINT), {len(feed.days)}) AS cells", "fixed")
+        both = join_checked(rows, fixed, place, "left").unionByName(new)
+        parts.append(both.selectExpr(f"{sql_string(outcome)} AS outcome", *place, "lat", "lon", merged))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def revision_ties(revisions: DataFrame) -> DataFrame:
     """Cells whose newest release time is carried by two or more revisions."""
     per_revision = distinct_revisions(revision_cells(revisions))

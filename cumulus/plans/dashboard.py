@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators import browse, maps, summaries, totals
+from cumulus.operators import browse, maps, series, summaries, totals
 from cumulus.operators.snapshots import (as_date, filter_date_range, filter_equals,
                                          latest_snapshot, previous_day_snapshot)
 from cumulus.sources.feed import CaseFeed, read_parquet_feed
@@ -74,10 +74,10 @@ def country_profile(spark: SparkSession, source_dir: str, country: str = DEFAULT
         shown_from = None
     else:
         shown_from = start + dt.timedelta(days=lead_in_days)
-    series = country_series(spark, source_dir, country, outcome,
-                            shown_from if shown_from is not None else start, end)
-    return (series.select("date", "total_cases",
-                          F.date_format("date", "MMM").alias("month"))
+    shown = country_series(spark, source_dir, country, outcome,
+                           shown_from if shown_from is not None else start, end)
+    return (shown.select("date", "total_cases",
+                         F.date_format("date", "MMM").alias("month"))
             .orderBy("date"))
 
 
@@ -125,6 +125,16 @@ def marker_layer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return maps.marker_layer_summary(marker_layers(spark, source_dir))
 
 
+def marker_tiles(spark: SparkSession, source_dir: str, max_zoom: int = 10) -> DataFrame:
+    """Markers of the latest day combined per map tile at every zoom level."""
+    return maps.marker_tiles(marker_layers(spark, source_dir), max_zoom)
+
+
+def doubling_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, outcome and day: the days in which the cumulative total last doubled."""
+    return series.doubling_times(read_parquet_feed(spark, source_dir).facts())
+
+
 def global_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """World totals and death rate on the latest day, as text."""
     return summaries.global_outcomes(_latest(read_parquet_feed(spark, source_dir)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cumulus.plans.jobs import source_key, write_facts
-from cumulus.operators import quality
+from cumulus.operators import quality, series
 from cumulus.operators.snapshots import latest_snapshot
 from cumulus.session import work_path
 from cumulus.sources.feed import WIDE_TABLES, read_parquet_feed
@@ -55,7 +55,13 @@ def downward_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_day_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places that start reporting late, stop early or never report, per outcome."""
-    return quality.feed_day_gaps(read_parquet_feed(spark, source_dir).facts())
+    feed = read_parquet_feed(spark, source_dir)
+    return quality.feed_day_gaps(feed.facts(), feed.first_day, feed.last_day)
+
+
+def repaired_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each place's daily counts beside the closest series that never falls."""
+    return series.repaired_series(read_parquet_feed(spark, source_dir).facts())
 
 
 def quarantine_cells(spark: SparkSession, source_dir: str) -> DataFrame:

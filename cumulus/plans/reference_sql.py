@@ -418,3 +418,43 @@ FROM (SELECT outcome, country, province, lat, lon,
       FROM facts GROUP BY outcome, country, province, lat, lon) p
 WHERE first_day IS NULL OR first_day > (SELECT min(date) FROM facts)
    OR last_day < (SELECT max(date) FROM facts)""")
+
+DOUBLING_TIMES = with_facts(f"""
+SELECT a.country, a.outcome, a.date, a.total_cases,
+       CASE WHEN a.total_cases > 0 THEN CAST(a.date - max(b.date) AS INTEGER) END AS doubling_days
+FROM series a LEFT JOIN series b
+  ON a.country = b.country AND a.outcome = b.outcome AND b.date < a.date AND 2 * b.total_cases <= a.total_cases
+GROUP BY a.country, a.outcome, a.date, a.total_cases""", f"""series AS (
+  SELECT country, outcome, date, {strict()} AS total_cases FROM facts GROUP BY ALL)""")
+
+MARKER_TILES = with_facts("""
+SELECT layer, CAST(zoom AS INTEGER) AS zoom,
+       CAST(greatest(least(floor(2 ** zoom * (lon + 180) / 360), 2 ** zoom - 1), 0) AS INTEGER) AS tile_x,
+       CAST(CASE WHEN lat > 85.0511 THEN 0 WHEN lat < -85.0511 THEN 2 ** zoom - 1
+            ELSE greatest(least(floor(2 ** zoom * (1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2), 2 ** zoom - 1), 0)
+            END AS INTEGER) AS tile_y,
+       count(*) AS markers, CAST(sum(cases) AS BIGINT) AS cases, ln(sum(cases)) AS log_cases, avg(lat) AS lat, avg(lon) AS lon
+FROM (SELECT country, province, lat, lon, outcome AS layer, sum(cases) AS cases
+      FROM latest WHERE cases > 0 AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+      GROUP BY country, province, lat, lon, outcome) m, range(11) z(zoom)
+GROUP BY 1, 2, 3, 4""", LATEST)
+
+_CLEAN = r"""trim(regexp_replace(nfc_normalize(coalesce({0}, '')),
+  '[\t-\r \x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}]+', ' ', 'g'), ' ') AS {0}"""
+_CLEAN_ROWS = "SELECT DISTINCT * REPLACE (" + _CLEAN.format("country_region") + ", " + _CLEAN.format("province_state") + ") FROM "
+
+CURATED_CASES = f"""
+WITH confirmed_once AS ({_CLEAN_ROWS} confirmed_wide), deaths_once AS ({_CLEAN_ROWS} deaths_wide),
+{CASE_FACTS.replace("confirmed_wide", "confirmed_once").replace("deaths_wide", "deaths_once")}
+SELECT date, country, province, lat, lon, {strict(where="outcome = 'confirmed'")} AS confirmed,
+       {strict(where="outcome = 'deaths'")} AS deaths
+FROM facts GROUP BY date, country, province, lat, lon"""
+
+REVISION_HISTORY = f"""
+WITH {_WINNERS}, versions AS (
+  SELECT outcome, country, province, report_date, released_at, max(revision_id) AS revision_id,
+         arg_max(struct_pack(cases := cases), revision_id).cases AS cases
+  FROM revs GROUP BY outcome, country, province, report_date, released_at)
+SELECT outcome, country, province, report_date, CAST(row_number() OVER cell AS INTEGER) AS version, cases, revision_id,
+       released_at AS valid_from, lead(released_at) OVER cell AS valid_to
+FROM versions WINDOW cell AS (PARTITION BY outcome, country, province, report_date ORDER BY released_at)"""
