@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-TREES, LEAF, LEAVES = 16, 64, 40
+TREES, LEAF, LEAVES = 16, 64, 60
+LEAF_SHARE = 40  # leaves of fuller blocks hold one part in so many: a query is then compared with the same share of any block
 BLOCKS, BLOCK_ROWS = 24, 250_000  # at least so many blocks, of about so many vectors at most
 FOUND = "query_id long, vec_id long, score double"
 
@@ -85,7 +86,8 @@ class Block:
         self.ids, self.vectors = ids[once], vectors[once]
         # One more component gives all vectors the same length: the largest inner product is then the closest.
         square = np.einsum("ij,ij->i", self.vectors, self.vectors)
-        self.forest = grow(np.column_stack([self.vectors, np.sqrt(square.max() - square)]), trees, LEAF)
+        self.forest = grow(np.column_stack([self.vectors, np.sqrt(square.max() - square)]), trees,
+                           max(LEAF, len(once) // LEAF_SHARE))
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, leaves: int) -> pa.RecordBatch:
         """The best k of the block for each query, ties at the end included in the order of their ids."""
