@@ -2,7 +2,8 @@
 
 Numbers, units after numbers, and names are replaced by typed placeholders,
 so that a question with other values keeps its template. Template windows of
-five words are joined by hash with those of the benchmark. An item counts as
+five words, or as long as a shorter item, are joined by hash with those of the
+benchmark. An item counts as
 contained if enough of its windows follow in place and each replaced value
 always stands for the same original one.
 """
@@ -24,7 +25,9 @@ from cumulus.llm.seen_filter import PARTS_DDL, SeenFilter, all_set, probes, seen
 WINDOW = 5
 SHARE = 0.8
 FILTER_BITS = 1 << 23
-TOKEN = re.compile(r"[^\W_]+|[.!?\n]")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: no spaces part their words, so each one counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+TOKEN = re.compile(rf"[^\W_{UNSPACED}]+|[.!?\n]|(?!_)\w")
 UNITS = frozenset("mm cm m km g kg mg t s ms h min hour hours day days week weeks month months year years mile miles foot feet "
                   "inch inches pound pounds ounce ounces liter liters litre litres ml l percent dollar dollars euro euros cent cents "
                   "degree degrees watt watts volt volts".split())
@@ -59,30 +62,24 @@ def template(text: str) -> tuple[list[str], list[str], list[bool]]:
     return canonical, original, slot
 
 
-def windows(text: str) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
-    """(hash, position) of each template window with three literal words or more, the originals and the slots.
-
-    A text of fewer words is one window.
-    """
-    canonical, original, slot = template(text)
-    if not canonical:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), original, np.zeros(0, bool)
-    size = min(WINDOW, len(canonical))
+def windows(canonical: list[str], slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, position) of each template window of `size` words, three of them literal or all of fewer."""
     one = np.fromiter((xxhash.xxh3_64_intdigest(t) for t in canonical), np.uint64, len(canonical))
-    total = len(one) - size + 1
-    hashes, slots = np.full(total, size, np.uint64), np.array(slot)
-    filled = np.zeros(total, int)
+    total = max(0, len(one) - size + 1)
+    hashes, filled = np.full(total, size, np.uint64), np.zeros(total, int)
     for i in range(size):
         hashes = (hashes ^ one[i:i + total]) * MULTIPLIER
         hashes ^= hashes >> np.uint64(31)
         filled += slots[i:i + total]
     kept = np.flatnonzero(size - filled >= min(3, size))
-    return hashes[kept], kept, original, slots
+    return hashes[kept], kept
 
 
-def template_windows(table: DataFrame, id_column: str, known=None) -> DataFrame:
-    """(id, key, at, of, slots): one row per window; only windows that `known` may hold, if given.
+def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[int, ...] = ()) -> DataFrame:
+    """(id, key, at, of, size, slots): one row per window; only windows that `known` may hold, if given.
 
+    Without `known`, a text of fewer than five words is one window. With it,
+    texts also have windows of the `short` sizes, each different one once.
     `of` is the number of windows of the text; `slots` has the replaced words
     by their place in the window.
     """
@@ -91,18 +88,25 @@ def template_windows(table: DataFrame, id_column: str, known=None) -> DataFrame:
         for batch in batches:
             rows: list[tuple] = []
             for i, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                hashes, at, original, slots = windows(text)
-                hit = np.flatnonzero(all_set(table, probes(hashes, FILTER_BITS))) if known else range(len(at))
-                for k in hit:
-                    p = int(at[k])
-                    rows.append((i, int(hashes[k].astype(np.int64)), p, len(at),
-                                 [w if s else None for w, s in zip(original[p:p + WINDOW], slots[p:p + WINDOW])]))
-            columns = list(zip(*rows)) or [()] * 5
-            types = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "key", "at", "of", "slots"])
+                canonical, original, slot = template(text)
+                slots = np.array(slot, bool)
+                for size in (WINDOW, *short) if known else (min(WINDOW, len(canonical)),) if canonical else ():
+                    hashes, at = windows(canonical, slots, size)
+                    of = len(at)
+                    if known:
+                        hit = all_set(table, probes(hashes, FILTER_BITS))
+                        hashes, at = hashes[hit], at[hit]
+                    if size < WINDOW:
+                        hashes, first = np.unique(hashes, return_index=True)
+                        at = at[first]
+                    for key, p in zip(hashes.view(np.int64).tolist(), at.tolist()):
+                        rows.append((i, key, p, of, size, [w if s else None for w, s in zip(original[p:p + size], slot[p:p + size])]))
+            columns = list(zip(*rows)) or [()] * 6
+            types = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "key", "at", "of", "size", "slots"])
 
     return (table.select(F.col(id_column).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text")).filter("id is not null")
-            .mapInArrow(run, "id long, key long, at int, of int, slots array<string>"))
+            .mapInArrow(run, "id long, key long, at int, of int, size int, slots array<string>"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -124,7 +128,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = SHAR
 
     # The filter has a fixed size; windows that pass it are joined exactly.
     known = docs.sparkSession.sparkContext.broadcast(seen_twice(items.select("key").mapInArrow(fill, PARTS_DDL), FILTER_BITS))
-    found = template_windows(docs, "doc_id", known)
+    short = tuple(r["size"] for r in items.filter(F.col("size") < WINDOW).select("size").distinct().collect())
+    found = template_windows(docs, "doc_id", known, short)
     pairs = (found.select(F.col("id").alias("doc_id"), "key", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
              .join(items.withColumnRenamed("id", "item_id"), "key")
              .withColumn("slot", F.filter(F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")), lambda s: s["item"].isNotNull())))
