@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm.common import read_documents
@@ -32,6 +32,8 @@ UNITS = frozenset("mm cm m km g kg mg t s ms h min hour hours day days week week
                   "inch inches pound pounds ounce ounces liter liters litre litres ml l percent dollar dollars euro euros cent cents "
                   "degree degrees watt watts volt volts".split())
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+WINDOWS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("at", pa.int32()), ("template", pa.bool_()), ("of", pa.int32()),
+                     ("templates", pa.int32()), ("size", pa.int32()), ("slots", pa.list_(pa.string()))])
 
 
 def template(text: str) -> tuple[list[str], list[str], list[bool]]:
@@ -62,26 +64,35 @@ def template(text: str) -> tuple[list[str], list[str], list[bool]]:
     return canonical, original, slot
 
 
-def windows(canonical: list[str], slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, position) of each template window of `size` words, three of them literal or all of fewer."""
-    one = np.fromiter((xxhash.xxh3_64_intdigest(t) for t in canonical), np.uint64, len(canonical))
-    total = max(0, len(one) - size + 1)
-    hashes, filled = np.full(total, size, np.uint64), np.zeros(total, int)
+def hashes_of(words: list[str]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
+
+
+def windows(canonical: np.ndarray, original: np.ndarray, slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, whether it is a template) of each window of `size` words, from the hashes of the words.
+
+    Templates have three literal words, or all of fewer. Other windows would
+    match almost anything, so they are hashed with their original words.
+    """
+    total = max(0, len(slots) - size + 1)
+    filled = np.zeros(total, int)
     for i in range(size):
-        hashes = (hashes ^ one[i:i + total]) * MULTIPLIER
-        hashes ^= hashes >> np.uint64(31)
         filled += slots[i:i + total]
-    kept = np.flatnonzero(size - filled >= min(3, size))
-    return hashes[kept], kept
+    open_ = size - filled >= min(3, size)
+    hashes = np.full(total, size, np.uint64)
+    for i in range(size):
+        hashes = (hashes ^ np.where(open_, canonical[i:i + total], original[i:i + total])) * MULTIPLIER
+        hashes ^= hashes >> np.uint64(31)
+    return hashes, open_
 
 
 def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[int, ...] = ()) -> DataFrame:
-    """(id, key, at, of, size, slots): one row per window; only windows that `known` may hold, if given.
+    """(id, key, at, template, of, templates, size, slots): one row per window; only windows that `known` may hold, if given.
 
     Without `known`, a text of fewer than five words is one window. With it,
     texts also have windows of the `short` sizes, each different one once.
-    `of` is the number of windows of the text; `slots` has the replaced words
-    by their place in the window.
+    `of` is the number of windows of the text, `templates` that of those which
+    are templates; `slots` has a template's replaced words by their place.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(known.value, np.uint8) if known else None
@@ -89,34 +100,34 @@ def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[
             rows: list[tuple] = []
             for i, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 canonical, original, slot = template(text)
-                slots = np.array(slot, bool)
+                slots, literal = np.array(slot, bool), hashes_of(canonical)
+                exact = literal.copy()
+                exact[slots] = hashes_of([w for w, s in zip(original, slot) if s])
                 for size in (WINDOW, *short) if known else (min(WINDOW, len(canonical)),) if canonical else ():
-                    hashes, at = windows(canonical, slots, size)
-                    of = len(at)
-                    if known:
-                        hit = all_set(table, probes(hashes, FILTER_BITS))
-                        hashes, at = hashes[hit], at[hit]
+                    hashes, open_ = windows(literal, exact, slots, size)
+                    of, templates = len(hashes), int(open_.sum())
+                    at = np.flatnonzero(all_set(table, probes(hashes, FILTER_BITS))) if known else np.arange(of)
                     if size < WINDOW:
-                        hashes, first = np.unique(hashes, return_index=True)
-                        at = at[first]
-                    for key, p in zip(hashes.view(np.int64).tolist(), at.tolist()):
-                        rows.append((i, key, p, of, size, [w if s else None for w, s in zip(original[p:p + size], slot[p:p + size])]))
-            columns = list(zip(*rows)) or [()] * 6
-            types = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "key", "at", "of", "size", "slots"])
+                        at = at[np.unique(hashes[at], return_index=True)[1]]
+                    for key, p, is_open in zip(hashes[at].view(np.int64).tolist(), at.tolist(), open_[at].tolist()):
+                        replaced = [w if s and is_open else None for w, s in zip(original[p:p + size], slot[p:p + size])]
+                        rows.append((i, key, p, is_open, of, templates, size, replaced))
+            columns = list(zip(*rows)) or [()] * len(WINDOWS)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, WINDOWS)], schema=WINDOWS)
 
     return (table.select(F.col(id_column).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text")).filter("id is not null")
-            .mapInArrow(run, "id long, key long, at int, of int, size int, slots array<string>"))
+            .mapInArrow(run, "id long, key long, at int, template boolean, of int, templates int, size int, slots array<string>"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """(doc_id, item_id, windows, item_windows): benchmark items that documents contain.
 
     An item is contained if a document has at least `share` of its template
-    windows, counted where they keep their distances, with consistent slots.
-    Repeated rows of either table give one match. Null and empty texts, and
-    items with too few literal words for any window, match nothing; rows
-    without an id take no part. Other columns are not read.
+    windows, counted where they keep their distances, with consistent slots;
+    or `share` of all its windows, where those with too few literal words for
+    a template must have the same words. Repeated rows of either table give
+    one match. Null and empty texts match nothing; rows without an id take no
+    part. Other columns are not read.
     """
     items = template_windows(benchmark, "item_id").dropDuplicates(["id", "key", "at"])
 
@@ -134,13 +145,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = SHAR
              .join(items.withColumnRenamed("id", "item_id"), "key")
              .withColumn("slot", F.filter(F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")), lambda s: s["item"].isNotNull())))
     in_place = (pairs.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("shift"))
-                .agg(F.collect_set("at").alias("places"), F.first("of").alias("item_windows"),
+                .agg(F.collect_set("at").alias("places"), F.collect_set(F.when(F.col("template"), F.col("at"))).alias("template_places"),
+                     F.first("of").alias("item_windows"), F.first("templates").alias("templates"),
                      F.array_distinct(F.flatten(F.collect_set("slot"))).alias("slot"))
                 .filter(F.size("slot") == F.size(F.array_distinct(F.transform("slot", lambda s: s["item"])))))
+    def places(name: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(name)))).cast("long")
+
     return (in_place.groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("windows"),
-                 F.first("item_windows").cast("long").alias("item_windows"))
-            .filter(F.col("windows") >= share * F.col("item_windows")))
+            .agg(places("places").alias("windows"), F.first("item_windows").cast("long").alias("item_windows"),
+                 places("template_places").alias("found"), F.first("templates").alias("templates"))
+            .filter((F.col("windows") >= share * F.col("item_windows")) | (F.col("templates") > 0) & (F.col("found") >= share * F.col("templates")))
+            .select("doc_id", "item_id", "windows", "item_windows"))
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
