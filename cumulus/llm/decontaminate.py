@@ -36,17 +36,16 @@ WINDOWS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("at", pa.int32())
                      ("templates", pa.int32()), ("size", pa.int32()), ("slots", pa.list_(pa.string()))])
 
 
-def template(text: str) -> tuple[list[str], list[str], list[bool]]:
+def template(text: str, begins: bool = True, after_number: bool = False) -> tuple[list[str], list[str], list[bool]]:
     """(canonical tokens, lower-case originals, whether each is a placeholder).
 
     A name is a capitalised word that doesn't begin a sentence; numbers start
-    with a digit.
+    with a digit. `begins` and `after_number` say what the first word follows.
     """
     canonical, original, slot = [], [], []
-    begins, after_number = True, False
     for token in TOKEN.findall(text):
         if token in ".!?\n":
-            begins = True
+            begins = begins or bool(canonical)
             continue
         low = token.lower()
         if token[0].isdigit():
@@ -89,8 +88,10 @@ def windows(canonical: np.ndarray, original: np.ndarray, slots: np.ndarray, size
 def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[int, ...] = ()) -> DataFrame:
     """(id, key, at, template, of, templates, size, slots): one row per window; only windows that `known` may hold, if given.
 
-    Without `known`, a text of fewer than five words is one window. With it,
-    texts also have windows of the `short` sizes, each different one once.
+    Without `known`, a text of fewer than five words is one window, and the
+    first window has further rows for its first word read as a name or a unit,
+    as it is where other words lead in. With `known`, texts also have windows
+    of the `short` sizes, each different one once.
     `of` is the number of windows of the text, `templates` that of those which
     are templates; `slots` has a template's replaced words by their place.
     """
@@ -99,19 +100,21 @@ def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[
         for batch in batches:
             rows: list[tuple] = []
             for i, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                canonical, original, slot = template(text)
-                slots, literal = np.array(slot, bool), hashes_of(canonical)
-                exact = literal.copy()
-                exact[slots] = hashes_of([w for w, s in zip(original, slot) if s])
-                for size in (WINDOW, *short) if known else (min(WINDOW, len(canonical)),) if canonical else ():
-                    hashes, open_ = windows(literal, exact, slots, size)
-                    of, templates = len(hashes), int(open_.sum())
-                    at = np.flatnonzero(all_set(table, probes(hashes, FILTER_BITS))) if known else np.arange(of)
-                    if size < WINDOW:
-                        at = at[np.unique(hashes[at], return_index=True)[1]]
-                    for key, p, is_open in zip(hashes[at].view(np.int64).tolist(), at.tolist(), open_[at].tolist()):
-                        replaced = [w if s and is_open else None for w, s in zip(original[p:p + size], slot[p:p + size])]
-                        rows.append((i, key, p, is_open, of, templates, size, replaced))
+                for reading, lead in enumerate([(True, False)] if known else [(True, False), (False, False), (False, True)]):
+                    canonical, original, slot = template(text, *lead)
+                    slots, literal = np.array(slot, bool), hashes_of(canonical)
+                    exact = literal.copy()
+                    exact[slots] = hashes_of([w for w, s in zip(original, slot) if s])
+                    for size in (WINDOW, *short) if known else (min(WINDOW, len(canonical)),) if canonical else ():
+                        hashes, open_ = windows(literal, exact, slots, size)
+                        if not reading:
+                            is_template, templates = open_, int(open_.sum())
+                        at = np.flatnonzero(all_set(table, probes(hashes, FILTER_BITS))) if known else np.arange(1 if reading else len(hashes))
+                        if size < WINDOW:
+                            at = at[np.unique(hashes[at], return_index=True)[1]]
+                        for key, p in zip(hashes[at].view(np.int64).tolist(), at.tolist()):
+                            replaced = [w if s and open_[p] else None for w, s in zip(original[p:p + size], slot[p:p + size])]
+                            rows.append((i, key, p, bool(is_template[p]), len(hashes), templates, size, replaced))
             columns = list(zip(*rows)) or [()] * len(WINDOWS)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, WINDOWS)], schema=WINDOWS)
 
