@@ -4,14 +4,17 @@ Numbers, units after numbers, and names are replaced by typed placeholders,
 so that a question with other values keeps its template. Template windows of
 five words, or as long as a shorter item, are joined by hash with those of the
 benchmark. An item counts as
-contained if enough of its windows follow in place and each replaced value
-always stands for the same original one.
+contained if enough of its windows follow in place. Windows in which a name is
+replaced by another one than elsewhere don't count; equal numbers can be
+different quantities, so each may get its own new value.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,7 @@ UNITS = frozenset("mm cm m km g kg mg t s ms h min hour hours day days week week
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WINDOWS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("at", pa.int32()), ("template", pa.bool_()), ("of", pa.int32()),
                      ("templates", pa.int32()), ("size", pa.int32()), ("slots", pa.list_(pa.string()))])
+ALIGNED = ["doc_id", "item_id", "item_windows", "templates", "places", "template_places"]
 
 
 def template(text: str, begins: bool = True, after_number: bool = False) -> tuple[list[str], list[str], list[bool]]:
@@ -93,7 +97,7 @@ def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[
     as it is where other words lead in. With `known`, texts also have windows
     of the `short` sizes, each different one once.
     `of` is the number of windows of the text, `templates` that of those which
-    are templates; `slots` has a template's replaced words by their place.
+    are templates; `slots` has a template's names by their place.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(known.value, np.uint8) if known else None
@@ -113,8 +117,8 @@ def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[
                         if size < WINDOW:
                             at = at[np.unique(hashes[at], return_index=True)[1]]
                         for key, p in zip(hashes[at].view(np.int64).tolist(), at.tolist()):
-                            replaced = [w if s and open_[p] else None for w, s in zip(original[p:p + size], slot[p:p + size])]
-                            rows.append((i, key, p, bool(is_template[p]), len(hashes), templates, size, replaced))
+                            names = [w if c == "<name>" and open_[p] else None for w, c in zip(original[p:p + size], canonical[p:p + size])]
+                            rows.append((i, key, p, bool(is_template[p]), len(hashes), templates, size, names))
             columns = list(zip(*rows)) or [()] * len(WINDOWS)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, WINDOWS)], schema=WINDOWS)
 
@@ -122,12 +126,29 @@ def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[
             .mapInArrow(run, "id long, key long, at int, template boolean, of int, templates int, size int, slots array<string>"))
 
 
+def agreeing(found: list[dict]) -> list[dict]:
+    """Windows of one alignment whose names are unchanged or have their most frequent replacement."""
+    pairs = [[(w["at"] + i, a, b) for i, (a, b) in enumerate(zip(w["slots"], w["doc_slots"])) if a != b] for w in found]
+    usual: dict[str, str] = {}
+    for (name, other), _ in sorted(Counter((a, b) for _, a, b in set(chain(*pairs))).items(), key=lambda p: (p[1], p[0])):
+        usual[name] = other  # the most frequent one comes last
+    return [w for w, changed in zip(found, pairs) if all(usual[a] == b for _, a, b in changed)]
+
+
+def alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of agreeing windows, all and templates only, of each alignment."""
+    for batch in batches:
+        kept = [agreeing(found) for found in batch.column("found").to_pylist()]
+        places = pa.array([[w["at"] for w in k] for k in kept], pa.list_(pa.int32()))
+        template_places = pa.array([[w["at"] for w in k if w["template"]] for k in kept], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ALIGNED[:4]), places, template_places], names=ALIGNED)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """(doc_id, item_id, windows, item_windows): benchmark items that documents contain.
 
     An item is contained if a document has at least `share` of its template
-    windows, counted where they keep their distances, with consistent slots;
-    or `share` of all its windows, where those with too few literal words for
+    windows, counted where they keep their distances and agree on names; or `share` of all its windows, where those with too few literal words for
     a template must have the same words. Repeated rows of either table give
     one match. Null and empty texts match nothing; rows without an id take no
     part. Other columns are not read.
@@ -145,13 +166,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = SHAR
     short = tuple(r["size"] for r in items.filter(F.col("size") < WINDOW).select("size").distinct().collect())
     found = template_windows(docs, "doc_id", known, short)
     pairs = (found.select(F.col("id").alias("doc_id"), "key", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
-             .join(items.withColumnRenamed("id", "item_id"), "key")
-             .withColumn("slot", F.filter(F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")), lambda s: s["item"].isNotNull())))
+             .join(items.withColumnRenamed("id", "item_id"), "key"))
     in_place = (pairs.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("shift"))
-                .agg(F.collect_set("at").alias("places"), F.collect_set(F.when(F.col("template"), F.col("at"))).alias("template_places"),
-                     F.first("of").alias("item_windows"), F.first("templates").alias("templates"),
-                     F.array_distinct(F.flatten(F.collect_set("slot"))).alias("slot"))
-                .filter(F.size("slot") == F.size(F.array_distinct(F.transform("slot", lambda s: s["item"])))))
+                .agg(F.first("of").alias("item_windows"), F.first("templates").alias("templates"),
+                     F.collect_set(F.struct("at", "template", "slots", "doc_slots")).alias("found"))
+                .mapInArrow(alignments, "doc_id long, item_id long, item_windows int, templates int, places array<int>, template_places array<int>"))
+
     def places(name: str) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_list(name)))).cast("long")
 
