@@ -155,5 +155,5 @@ def minimised(table: np.ndarray, accepts: np.ndarray, column: np.ndarray) -> Aut
     number = np.empty(len(order), int)
     number[block[order]] = np.arange(len(order))
     accepting = int((accepts[order] == 0).sum())
-    return Automaton(number[block[table[order]]][:, column].astype(np.uint16), accepting,
+    return Automaton(number[block[table[order]]][:, column].astype(np.min_scalar_type(len(order))), accepting,
                      tuple(int(a) for a in accepts[order][accepting:]))

@@ -12,14 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.llm.common import id_and_text, read_documents, text_bytes
+from cumulus.llm.common import id_and_text, read_documents, saved, text_bytes
 
 FILTERS, WIDTH, CHUNK = 12, 4, 256
-TRAIN_DOCUMENTS = 2_000  # labelled documents that training sees at most
-TRAIN_CHARS = 8_192  # of a longer training text: this many characters, from 32 places all over it
+TRAIN_DOCUMENTS = 2_000  # labelled documents that training sees, about
+TRAIN_BYTES = 32_000_000  # and the length of all their texts together, at most
 
 
 @dataclass
@@ -86,23 +86,28 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 4, seed: int = 1)
     return net
 
 
-def training_text() -> Column:
-    """The text, or for a long one 32 stretches spread evenly over it."""
-    part = TRAIN_CHARS // 32
-    spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: F.substring(
-        F.col("text"), (i * F.length("text") / 32).cast("int") + 1, F.lit(part))), "")
-    return F.when(F.length("text") > TRAIN_CHARS, spread).otherwise(F.col("text"))
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text, quality) of about TRAIN_DOCUMENTS labelled documents, whole texts.
+
+    Ids are chosen by their hash from the labels alone, so only they meet
+    the texts, in a broadcast join that doesn't shuffle any text. Labels
+    other than 0 and 1 take no part.
+    """
+    known = labels.filter("quality in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.min("quality").alias("quality"))
+    share = min(1.0, TRAIN_DOCUMENTS / max(1, known.count()))
+    chosen = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * TRAIN_DOCUMENTS)
+    return id_and_text(docs).join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("doc_id", "text", "quality")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> Network:
-    """Train on at most TRAIN_DOCUMENTS labelled documents, chosen by a hash of their id.
+    """Train on whole texts of a bounded sample of labelled documents.
 
-    Labels other than 0 and 1, and documents without one, take no part.
+    The sample has about TRAIN_DOCUMENTS documents. Those that would take
+    it over TRAIN_BYTES in total, shortest first, are left out whole.
     """
-    known = labels.filter("quality in (0, 1)").select(F.col("doc_id").alias("id"), "quality")
-    rows = (id_and_text(docs).join(known, F.col("doc_id") == F.col("id"))
-            .select("doc_id", "quality", training_text().alias("text"))
-            .orderBy(F.xxhash64("doc_id"), "quality", "text").limit(TRAIN_DOCUMENTS).collect())
+    sample = saved(training_sample(docs, labels), "training_sample")
+    upto = F.sum(F.octet_length("text")).over(Window.orderBy(F.octet_length("text"), "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    rows = sample.withColumn("upto", upto).filter(F.col("upto") <= TRAIN_BYTES).collect()
     return train([r.text.encode() for r in rows], [r.quality for r in rows])
 
 

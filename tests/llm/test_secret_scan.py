@@ -66,7 +66,17 @@ def test_digest_of_stored_tables(spark, tables, size):
 
 def test_automaton_is_minimal_and_rests():
     automaton = compile_patterns([rb"ab+c", rb"(?:x|ab)bc", rb"[^a-z]{2}"])
-    assert len(automaton.next_state) < 12
+    assert len(automaton.next_state) == 12
     with pytest.raises(ValueError):
         compile_patterns([rb"a*?b"])
     assert len(compile_patterns([r.scanned for r in RULES]).next_state) < 10_000
+
+
+def test_automaton_of_more_states_than_two_bytes_number():
+    """Any of 2**16 combinations of the last sixteen letters can be under way."""
+    automaton = compile_patterns([rb"a[ab]{16}c"])
+    assert len(automaton.next_state) > 1 << 16
+    state = 0
+    for byte in b"a" + b"b" * 16 + b"c":
+        state = automaton.next_state[state][byte]
+    assert state >= automaton.accepting
