@@ -135,6 +135,20 @@ def doubling_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.doubling_times(read_parquet_feed(spark, source_dir).facts())
 
 
+def date_sequence(spark: SparkSession, source_dir: str, start: dt.date | str | None = None,
+                  end: dt.date | str | None = None) -> DataFrame:
+    """Every country's daily totals on an unbroken calendar, so that days without data show as gaps.
+
+    The range may reach beyond the feed's days, which are the default.
+    """
+    feed = read_parquet_feed(spark, source_dir)
+    start, end = as_date(start) or feed.first_day, as_date(end) or feed.last_day
+    if not feed.days:
+        start, end = dt.date.max, dt.date.min  # no facts, so no series
+    daily = totals.sum_by_country_date(feed.facts(days=feed.days_between(start, end)))
+    return series.on_calendar(daily, feed.keys().select("country", "outcome").distinct(), start, end)
+
+
 def global_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """World totals and death rate on the latest day, as text."""
     return summaries.global_outcomes(_latest(read_parquet_feed(spark, source_dir)))

@@ -61,7 +61,7 @@ def feed_day_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repaired_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each place's daily counts beside the closest series that never falls."""
-    return series.repaired_series(read_parquet_feed(spark, source_dir).facts())
+    return series.repaired_feed(read_parquet_feed(spark, source_dir))
 
 
 def quarantine_cells(spark: SparkSession, source_dir: str) -> DataFrame:
