@@ -92,6 +92,41 @@ def history_with(history: DataFrame, delivery: DataFrame) -> DataFrame:
     return revision_history(known.unionByName(delivery.select(*known.columns)))
 
 
+def total_history(feed: CaseFeed, revisions: DataFrame) -> DataFrame:
+    """(country, outcome, date, version, total_cases, valid_from, valid_to): every daily country total ever in force.
+
+    A corrected value changes the running sum of its country and day by its
+    difference to the value before, so no total is ever computed anew. Like
+    all totals these are strict: one missing cell makes the total missing. A
+    correction of a cell without facts adds one, also for days and countries
+    that had none. A null valid_from means before any correction, a null
+    valid_to until now. Corrections that leave a total as it was start no
+    new version.
+    """
+    facts, sums = feed.facts(), {"facts": F.count(F.lit(1)), "known": F.coalesce(F.sum("cases"), F.lit(0)), "missing": F.count_if(F.col("cases").isNull())}
+    history = revision_history(revisions).select(*CELL_KEY, "version", "cases", "valid_from")
+    cells = history.select(*CELL_KEY[:3], F.col("report_date").alias("date")).distinct()
+    first = (join_checked(facts, cells, ["outcome", "country", "province", "date"], "left_semi")
+             .groupBy("outcome", "country", "province", F.col("date").alias("report_date")).agg(*[c.alias(n) for n, c in sums.items()]))
+    before = F.lag(F.struct("cases")).over(Window.partitionBy(*CELL_KEY).orderBy("version"))
+    step = history.withColumn("before", before).join(first, CELL_KEY, "left").withColumn("copies", F.greatest("facts", F.lit(1)))
+
+    def change(now: str, earlier: str, start: str) -> Column:
+        return F.expr(f"{now} - CASE WHEN version > 1 THEN {earlier} ELSE coalesce({start}, 0) END")
+
+    changes = step.select(
+        "country", "outcome", F.col("report_date").alias("date"), F.col("valid_from").alias("at"),
+        change("coalesce(copies * cases, 0)", "coalesce(copies * before.cases, 0)", "known").alias("known"),
+        change("if(cases IS NULL, copies, 0)", "if(before.cases IS NULL, copies, 0)", "missing").alias("missing"))
+    key = ["country", "outcome", "date"]
+    start = facts.groupBy(*key).agg(*[sums[c].alias(c) for c in ("known", "missing")]).withColumn("at", F.lit(None).cast("timestamp_ntz"))
+    events = start.unionByName(changes.groupBy(*key, "at").agg(F.sum("known").alias("known"), F.sum("missing").alias("missing")))
+    order = Window.partitionBy(*key).orderBy(F.asc_nulls_first("at"))
+    totals = events.select(*key, "at", F.when(F.sum("missing").over(order) == 0, F.sum("known").over(order)).alias("total_cases"))
+    new = totals.withColumns({"n": F.row_number().over(order), "last": F.lag("total_cases").over(order)}).filter("n = 1 OR NOT total_cases <=> last")
+    return new.select(*key, F.row_number().over(order).alias("version"), "total_cases", F.col("at").alias("valid_from"), F.lead("at").over(order).alias("valid_to"))
+
+
 def corrected_rows(feed: CaseFeed, winners: DataFrame) -> DataFrame:
     """The feed's wide rows with all winners merged: keys and `cases`, one value per feed day.
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cumulus.plans.jobs import source_key, write_facts
-from cumulus.operators import quality, series
+from cumulus.operators import crosswalk, quality, series
+from cumulus.operators.revisions import revision_cells
 from cumulus.operators.snapshots import latest_snapshot
+from cumulus.plans.jobs import source_key, write_facts
+from cumulus.plans.revisions import REVISIONS_TABLE, read_revisions
 from cumulus.session import work_path
 from cumulus.sources.feed import WIDE_TABLES, read_parquet_feed
 
@@ -48,6 +51,14 @@ def name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.name_variants(read_parquet_feed(spark, source_dir))
 
 
+def place_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Misspelt places of the deaths table and the corrections, with their spelling in the confirmed table."""
+    feed, place = read_parquet_feed(spark, source_dir), ["country", "province"]
+    corrections = revision_cells(read_revisions(spark, source_dir)).select(F.lit(REVISIONS_TABLE).alias("source"), *place)
+    used = feed.tables["deaths"].keys().select(F.lit(WIDE_TABLES["deaths"]).alias("source"), *place).unionByName(corrections)
+    return crosswalk.place_crosswalk(feed.tables["confirmed"].keys(), used)
+
+
 def downward_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days where a place's cumulative count falls below the day before."""
     return quality.downward_corrections_of_feed(read_parquet_feed(spark, source_dir))

@@ -458,3 +458,26 @@ WITH {_WINNERS}, versions AS (
 SELECT outcome, country, province, report_date, CAST(row_number() OVER cell AS INTEGER) AS version, cases, revision_id,
        released_at AS valid_from, lead(released_at) OVER cell AS valid_to
 FROM versions WINDOW cell AS (PARTITION BY outcome, country, province, report_date ORDER BY released_at)"""
+
+DATE_SEQUENCE = with_facts("""
+SELECT country, outcome, date, total_cases, has_data IS NOT NULL AS has_data
+FROM (SELECT DISTINCT country, outcome FROM facts)
+CROSS JOIN (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM facts)
+LEFT JOIN daily USING (country, outcome, date)""", f"""daily AS (
+  SELECT country, outcome, date, {strict()} AS total_cases, true AS has_data FROM facts GROUP BY country, outcome, date)""")
+
+# Great-circle distance in km between places a and b.
+_DISTANCE = """2 * 6371 * asin(least(1, sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+  + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2)))"""
+
+HOTSPOTS = with_facts(f"""
+SELECT country, province, lat, lon, new_cases, k AS neighbours, t AS nearby_cases,
+       CASE WHEN s > 0 AND k < n THEN (t - m * k) / (s * sqrt((n * k - k * k) / (n - 1))) END AS score
+FROM (SELECT a.country, a.province, a.lat, a.lon, a.new_cases, count(*) AS k, CAST(sum(b.new_cases) AS BIGINT) AS t
+      FROM places a JOIN places b ON {_DISTANCE} <= 500 GROUP BY ALL),
+     (SELECT count(*) AS n, avg(new_cases) AS m, stddev_pop(new_cases) AS s FROM places)""", f"""places AS (
+  SELECT * FROM (
+    SELECT country, province, lat, lon, {strict(where="date = last")} - {strict(where="date < last")} AS new_cases
+    FROM facts, (SELECT max(date) AS last FROM facts)
+    WHERE outcome = 'confirmed' AND date IN (last, last - 7) AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND (lat <> 0 OR lon <> 0)
+    GROUP BY country, province, lat, lon) WHERE new_cases IS NOT NULL)""")
