@@ -16,11 +16,10 @@ import unicodedata
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
@@ -30,9 +29,11 @@ from cumulus.llm.common import id_and_text, read_documents
 VOCABULARY = "word_bpe_49k.json"
 # The vocabulary's own rule for splitting a text into words; what it leaves out is white space.
 RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-WORD = regex.compile(RULE)
-SETTLED = "\u0500"  # below this, no character has changed its class since Unicode 6
-REMEMBERED, LONGEST_REMEMBERED = 200_000, 64  # words, and characters of a word
+# The same for characters below U+0500, whose classes no Unicode version changes any more.
+WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\t-\r \x85\xa0\w]|_)+")
+BEYOND = re.compile("[^\x00-\u04ff]")
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64  # words, and characters of a word
+ROWS = 1000  # texts handled at a time
 
 
 def byte_letters() -> list[str]:
@@ -51,8 +52,11 @@ class Subwords(dict):
             spec = json.load(file)
         ids, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings = {i: s for s, i in (ids | self.special).items()}
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"])}
+        by_id = {i: s for s, i in (ids | self.special).items()}
+        self.strings = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.string())
+        self.width, merges = len(self.strings), spec["model"]["merges"]
+        self.ranks = {ids[a] * self.width + ids[b]: rank for rank, (a, b) in enumerate(merges)}
+        self.merged_into = [ids[a + b] for a, b in merges]
         letters = byte_letters()
         self.inner, self.last = [ids[c] for c in letters], [ids[c + end] for c in letters]
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
@@ -63,38 +67,40 @@ class Subwords(dict):
     def words(self, text: str) -> list[str]:
         """A text's words in lower case.
 
-        What is a letter depends on the Unicode version, so texts with
-        characters beyond SETTLED take the tokenizers library's slower way.
+        What is a letter depends on the Unicode version, so texts with newer
+        characters take the tokenizers library's slower way.
         """
-        if text.isascii() or max(text) < SETTLED:
+        if text.isascii() or not BEYOND.search(text):
             # Letter by letter, a capital sigma has one small form, also at the end of a word.
             return WORD.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
         return [word for word, _ in self.split(self.small(text))]
 
-    def merged(self, word: str) -> tuple[int, ...]:
+    def merged(self, word: str) -> list[int]:
         """The ids of one word."""
         data = word.encode()
         symbols = [*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]]
-        n, merges = len(symbols), self.merges
+        n, width, rank_of = len(symbols), self.width, self.ranks.get
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))  # n ends the list
-        queue = [(*found, i) for i in range(n - 1) if (found := merges.get((symbols[i], symbols[i + 1])))]
-        queue = [(rank, i, new) for rank, new, i in queue]
+        # An entry is the rank of a merge and the place of its left symbol, in one number.
+        queue = [rank * n + i for i in range(n - 1) if (rank := rank_of(symbols[i] * width + symbols[i + 1])) is not None]
         heapify(queue)
         while queue:
-            _, i, new = heappop(queue)
-            j = after[i]
-            if symbols[i] is None or j == n or merges.get((symbols[i], symbols[j]), (0, None))[1] != new:
+            rank, i = divmod(heappop(queue), n)
+            j, symbol = after[i], symbols[i]
+            if symbol < 0 or j == n or rank_of(symbol * width + symbols[j]) != rank:
                 continue  # a neighbour has been merged since
-            symbols[i], symbols[j], after[i] = new, None, after[j]
-            if after[i] < n:
-                before[after[i]] = i
-            for left, right in ((before[i], i), (i, after[i])):
-                if left >= 0 and right < n and (found := merges.get((symbols[left], symbols[right]))):
-                    heappush(queue, (found[0], left, found[1]))
-        return tuple(s for s in symbols if s is not None)
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.merged(word)
+            symbols[i] = new = self.merged_into[rank]
+            symbols[j], after[i] = -1, (k := after[j])
+            if k < n:
+                before[k] = i
+                if (rank := rank_of(new * width + symbols[k])) is not None:
+                    heappush(queue, rank * n + i)
+            if (k := before[i]) >= 0 and (rank := rank_of(symbols[k] * width + new)) is not None:
+                heappush(queue, rank * n + k)
+        return [s for s in symbols if s >= 0]
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.merged(word), np.int32).tobytes()
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -105,15 +111,13 @@ class Subwords(dict):
         """The ids of a text. The strings of special tokens become those tokens."""
         parts = []
         for i, part in enumerate(self.cut.split(text)):
-            if i % 2:
-                parts.append([self.special[part]])
-            elif part:
-                parts.append(np.fromiter(chain.from_iterable(map(self.__getitem__, self.words(part))), np.int32))
-        return np.concatenate(parts).astype(np.int32) if parts else np.zeros(0, np.int32)
+            parts += [np.int32(self.special[part]).tobytes()] if i % 2 else map(self.__getitem__, self.words(part))
+        return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The vocabulary's strings of the ids, a space between them; unknown ids are left out."""
-        return " ".join([self.strings[i] for i in ids if i in self.strings])
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The vocabulary's strings of each list of ids, a space between them; null ids give an empty text."""
+        ends = pa.array(np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()]).astype(np.int32))
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self.strings.take(ids.flatten())), " ")
 
 
 @cache
@@ -122,6 +126,13 @@ def subwords(path: str) -> Subwords:
     return Subwords(path)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ROWS, so that long texts don't fill a worker's memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, ids): the token ids of every whole text.
 
@@ -131,7 +142,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = subwords(vocabulary).encode
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [encode(t) for t in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
@@ -144,9 +155,8 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """The rows of `encoded` (doc_id, ids) with the text of their ids, `decoded`; null ids give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = subwords(vocabulary).decode
-        for batch in batches:
-            texts = pa.array([decode(ids or ()) for ids in batch.column("ids").to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=["doc_id", "ids", "decoded"])
+        for batch in in_slices(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, decode(batch.column("ids"))], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,7 +32,7 @@ def test_mixed_texts(parts):
     text = "".join(parts)
     ids = OWN.encode(text).tolist()
     assert ids == library_ids(text)
-    assert OWN.decode(ids) == LIBRARY.decode(ids, skip_special_tokens=False)
+    assert OWN.decode(pa.array([ids, None], pa.list_(pa.int32()))).to_pylist() == [LIBRARY.decode(ids, skip_special_tokens=False), ""]
 
 
 def test_odd_and_repeated_rows(spark):
