@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 from cumulus.operators import maps, revisions as rv, summaries, totals
 from cumulus.operators.reshape import FACT_COLUMNS, FACT_SCHEMA
 from cumulus.operators.snapshots import latest_snapshot
-from cumulus.session import checkpoint_dir, work_path
-from cumulus.sources.feed import CaseFeed, read_parquet_feed
+from cumulus.plans.revisions import REVISIONS_TABLE, read_revisions
+from cumulus.session import checkpoint_dir, exists, work_path
+from cumulus.sources.feed import WIDE_TABLES, CaseFeed, read_parquet_feed
 
 
 def write_facts(facts: DataFrame, path: str) -> None:
@@ -111,6 +112,13 @@ def source_key(source: str) -> str:
     return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
 
 
+def source_version(spark: SparkSession, source_dir: str, tables: list[str]) -> str:
+    """A short name for the present version of some of a source's tables; a replaced file gives another."""
+    files = spark.read.option("mergeSchema", "false").parquet(f"{source_dir.rstrip('/')}/{{{','.join(tables)}}}.parquet")
+    versions = files.select("_metadata.file_path", F.col("_metadata.file_modification_time").cast("string"), "_metadata.file_size").distinct()
+    return source_key(str(sorted(map(tuple, versions.collect()))))
+
+
 APPLIED_SCHEMA = T.StructType([T.StructField("released_at", T.TimestampNTZType())])
 
 
@@ -129,6 +137,9 @@ def apply_revisions_in_place(spark: SparkSession, facts_path: str, revisions: Da
                              marker: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Merge corrections released up to `cutoff` into stored facts, in place.
 
+    The merged dates are stored beside the facts before any old one is
+    replaced, so a stopped run loses nothing: the next one completes it.
+
     Winners are chosen among all corrections up to the cutoff, because one
     released earlier can be delivered later. The dates they touch are
     rewritten; the greatest release time is recorded last, for monitoring.
@@ -136,17 +147,43 @@ def apply_revisions_in_place(spark: SparkSession, facts_path: str, revisions: Da
     value and an inserted cell is now matched rather than inserted twice.
     """
     checkpoint_dir(spark)
+    pending = f"{facts_path.rstrip('/')}_pending"
+    finish_merge(spark, facts_path, pending)
     winners = rv.winners_of(rv.distinct_revisions(rv.revision_cells(revisions, cutoff))).checkpoint()
     dates = [r.report_date for r in winners.select("report_date").distinct().collect()]
     if dates:
         stored = read_facts(spark, facts_path).filter(F.col("date").isin(*dates))
-        merged = rv.merge_revisions(stored, winners).checkpoint()
-        overwrite_dates(merged, facts_path)
+        rv.merge_revisions(stored, winners).write.mode("overwrite").parquet(pending)
+        finish_merge(spark, facts_path, pending)
         newest = winners.agg(F.max("released_at").alias("released_at"))
         newest.write.mode("overwrite").parquet(marker)
     return read_facts(spark, facts_path)
 
 
+def finish_merge(spark: SparkSession, facts_path: str, pending: str) -> None:
+    """Put merged dates, stored whole at `pending`, in place of the old ones; then leave `pending` empty.
+
+    A run that was stopped while it replaced dates is completed by the next.
+    One that was stopped before `pending` was whole has replaced nothing.
+    """
+    if exists(spark, f"{pending}/_SUCCESS"):
+        merged = read_facts(spark, pending)
+        if not merged.isEmpty():
+            overwrite_dates(merged, facts_path)
+            spark.createDataFrame([], FACT_SCHEMA).write.mode("overwrite").parquet(pending)
+
+
+def store_revised_cases(spark: SparkSession, source_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Merge a feed's corrections into its stored case facts, in place; returns the stored table.
+
+    The table is kept per version of the source's files. It is built on the first run.
+    """
+    base = work_path(spark, "revised_facts", source_version(spark, source_dir, [*WIDE_TABLES.values(), REVISIONS_TABLE]))
+    if not exists(spark, f"{base}/facts/_SUCCESS"):
+        ingest_parquet_feed(spark, source_dir, f"{base}/facts")
+    return apply_revisions_in_place(spark, f"{base}/facts", read_revisions(spark, source_dir), f"{base}/applied", cutoff)
+
+
 def refresh_facts(spark: SparkSession, feed: CaseFeed, target: str) -> DataFrame:
     """Bring stored facts up to a new release of the wide tables.
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from cumulus.operators import revisions as rv
 from cumulus.operators import summaries
-from cumulus.session import checkpoint_dir
+from cumulus.session import checkpoint_dir, exists
 from cumulus.sources.feed import CaseFeed
 
 REVISION_SCHEMA = T.StructType([
@@ -117,12 +117,6 @@ def run_latest_totals_stream(spark: SparkSession, feed: CaseFeed, source: str, s
     return spark.read.parquet(newest_version(spark, table)).orderBy("country")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table exists at `path`."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
-
-
 def newest_version(spark: SparkSession, table: str) -> str | None:
     """The path of a table's newest version; one whose write was stopped doesn't count."""
     if not exists(spark, table):

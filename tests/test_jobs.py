@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import revisions as rv
 from cumulus.operators import summaries
+from cumulus.operators.joins import sized
 from cumulus.plans import dashboard, jobs, quality
 from cumulus.plans import revisions as plans_rv
-from cumulus.sources.csv_feed import read_csv_feed
+from cumulus.sources.csv_feed import read_csv_feed, read_wide_csv
 from cumulus.sources.feed import WIDE_TABLES, feed_of, read_parquet_feed
 from cumulus.sources.headers import HeaderError, day_of
 
@@ -78,6 +80,22 @@ def test_apply_revisions_in_place_is_incremental_and_idempotent(spark, sf001, sc
     assert same_rows(replay, expected)
 
 
+def test_a_merge_stopped_while_it_replaces_dates_loses_nothing(spark, sf001, scratch, monkeypatch):
+    facts_path, marker = f"{scratch}/facts", f"{scratch}/applied"
+    jobs.ingest_parquet_feed(spark, sf001, facts_path)
+    revisions = plans_rv.read_revisions(spark, sf001)
+
+    def stopped(facts, path):
+        shutil.rmtree(f"{path}/date={facts.agg(F.min('date')).first()[0]}")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "overwrite_dates", stopped)
+        with pytest.raises(InterruptedError):
+            jobs.apply_revisions_in_place(spark, facts_path, revisions, marker)
+    assert same_rows(jobs.apply_revisions_in_place(spark, facts_path, revisions, marker), plans_rv.apply_revisions(spark, sf001))
+
+
 def test_an_older_correction_delivered_late_is_applied(spark, sf001, scratch):
     facts_path, marker = f"{scratch}/facts", f"{scratch}/applied"
     facts = jobs.ingest_parquet_feed(spark, sf001, facts_path)
@@ -165,3 +183,30 @@ def test_revision_impact_on_built_rows(spark, sf001):
         ~F.col("confirmed").eqNullSafe(F.col("c2"))).collect()
     assert [r.country for r in changed] == [place.country]
     assert changed[0].c2 is None or changed[0].c2 >= 10**9
+
+
+def test_csv_is_split_unless_fields_hold_line_breaks(spark, scratch):
+    """Made-up files: quotes and commas within fields don't keep a file whole, a line break does."""
+    header = "Province/State,Country/Region,Lat,Long,3/1/21\n"
+    plain, broken = Path(scratch) / "plain.csv", Path(scratch) / "broken.csv"
+    plain.write_text(header + '"a ""b"", c",X,1.0,2.0,3\n' * 20_000)
+    broken.write_text(header + '"a\nb",X,1.0,2.0,3\n' * 3)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        split = read_wide_csv(spark, str(plain), "confirmed")
+        assert split.rdd.getNumPartitions() > 4
+        assert split.distinct().collect()[0][0] == 'a "b", c' and split.count() == 20_000
+        whole = read_wide_csv(spark, str(broken), "confirmed")
+        assert [r[0] for r in whole.collect()] == ["a\nb"] * 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_join_sides_are_measured_in_bytes(spark):
+    """A few rows with long texts or maps are as large as many short ones."""
+    small = spark.range(100).select("id", F.lit("x").alias("t"))
+    assert sized(small, 100 * 100)[1]
+    for wide in (F.repeat(F.lit("x"), 5000), F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: i),
+                 F.map_from_arrays(F.sequence(F.lit(1), F.lit(500)), F.sequence(F.lit(1), F.lit(500)))):
+        assert not sized(spark.range(100).select("id", wide.alias("t")), 100 * 1000)[1]
