@@ -1,7 +1,8 @@
-"""Scores texts with a word bigram model, as a weighted backoff automaton.
+"""Scores texts with a word trigram model, as a weighted backoff automaton.
 
-Each word seen in training is a state. Its arcs are the words seen after it;
-a failure arc leads to the root state, whose arcs are all single words. A
+Each pair of words seen in training is a state, and each single word. A
+state's arcs are the words seen after it; its failure arc leads from a pair
+to its last word, and from a word to the root, whose arcs are all words. A
 text is traversed once from left to right, adding up log-probabilities. The
 automaton grows with the corpus, so no task holds all of it: a block of
 documents gets the weights of exactly those arcs that its texts can take.
@@ -21,7 +22,7 @@ from cumulus.llm.quality import remainder
 
 END = xxhash.xxh3_64_intdigest(b"\n")  # white space is never a word
 START = np.uint64(xxhash.xxh3_64_intdigest(b" "))
-BACKOFF = 50.0  # how many sightings of a state weigh as much as the root's probabilities
+BACKOFF = 50.0, 10.0  # how many sightings of a word, and of a pair, weigh as much as what their failure arcs lead to
 SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -36,31 +37,38 @@ def words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(tokens, np.uint64), np.array(sizes, np.int64)
 
 
-def arcs(tokens: np.ndarray, sizes: np.ndarray, key_bits: int) -> np.ndarray:
-    """A key for each token with the one before it."""
-    before = np.concatenate([[START], tokens[:-1]]) if len(tokens) else tokens
-    before[np.cumsum(sizes)[:-1]] = START
-    mixed = (before * np.uint64(0x9E3779B97F4A7C15) ^ tokens) * np.uint64(0xD6E8FEB86659FD93)
+def arcs(tokens: np.ndarray, sizes: np.ndarray, words_before: int, key_bits: int) -> np.ndarray:
+    """A key for each token with the `words_before` ones before it; before a text there are only START words."""
+    mixed, place = np.zeros(len(tokens), np.uint64), np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    for back in range(words_before, -1, -1):
+        word = np.where(place >= back, np.roll(tokens, back), START)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) ^ word
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
     return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - key_bits)
 
 
-def traverse(tokens: np.ndarray, sizes: np.ndarray, word: np.ndarray, arc: np.ndarray, totals: list[int]) -> np.ndarray:
-    """The log10 probability of each text, from the counts of its words and arcs.
+def traverse(tokens: np.ndarray, sizes: np.ndarray, word: np.ndarray, pair: np.ndarray, triple: np.ndarray, totals: list[int]) -> np.ndarray:
+    """The log10 probability of each text, from the counts of each token alone and with the one and two before it.
 
     The root gives seen words their discounted share and the rest to one
-    unknown word. A state's arcs hold their own share plus the root's, in
-    proportion to BACKOFF, so each state's probabilities add up to one.
+    unknown word. A state's arcs hold their own share plus that of the state
+    its failure arc leads to, in proportion to BACKOFF, so each state's
+    probabilities add up to one.
     """
     n, distinct, once, twice = totals
     if not n:
         return np.zeros(len(sizes))  # nothing learned: the unknown word is all there is
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    root = np.where(word > 0, word - discount, discount * distinct) / n
-    documents = word[tokens == np.uint64(END)][0]
-    seen = np.concatenate([[documents], word[:-1]])  # sightings of the state before each token
-    seen[np.cumsum(sizes)[:-1]] = documents
-    failure = BACKOFF / (seen + BACKOFF) * root
-    return sums(np.log10(np.where(arc > 0, arc / (seen + BACKOFF) + failure, failure)), sizes)
+    share = np.where(word > 0, word - discount, discount * distinct) / n
+    starts = np.cumsum(sizes) - sizes
+    for arc, state, backoff, first in ((pair, word, BACKOFF[0], word[tokens == np.uint64(END)][0]), (triple, pair, BACKOFF[1], 0.0)):
+        seen = np.roll(state, 1)  # sightings of the state before each token
+        seen[starts] = first  # a text starts in the state of all texts, which has no pair
+        known = arc.copy()
+        if state is pair:
+            known[starts] = 0
+        share = (known + backoff * share) / (seen + backoff)
+    return sums(np.log10(share), sizes)
 
 
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -84,9 +92,9 @@ def score_texts(docs: DataFrame, learn: Column) -> tuple[DataFrame, int]:
     def keys_of(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
         tokens, sizes = words(text_bytes(table))
         counted = np.repeat(table["learned"].to_numpy(), sizes).astype(float)
-        return [(tokens, counted), (arcs(tokens, sizes, arc_bits), counted)]
+        return [(tokens, counted), *((arcs(tokens, sizes, n, arc_bits), counted) for n in (1, 2))]
 
-    answers = count_in_corpus(blocks, bits, keys_of, [64, arc_bits])
+    answers = count_in_corpus(blocks, bits, keys_of, [64, arc_bits, arc_bits])
     totals = statistics(answers, 0)
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
@@ -95,10 +103,10 @@ def score_texts(docs: DataFrame, learn: Column) -> tuple[DataFrame, int]:
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())],
                             names=["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
         word = counts_of_keys(known, 0, tokens)
-        arc = counts_of_keys(known, 1, arcs(tokens, sizes, arc_bits))
+        pair, triple = (counts_of_keys(known, n, arcs(tokens, sizes, n, arc_bits)) for n in (1, 2))
         base = sums(np.log10((word + 1) / (totals[0] + totals[1] + 1)), sizes)
         return pa.table({"doc_id": table["doc_id"], "learned": table["learned"], "n_tokens": sizes, "n_known": sums((word > 0).astype(np.int64), sizes),
-                         "base_score": base, "score": traverse(tokens, sizes, word, arc, totals)})
+                         "base_score": base, "score": traverse(tokens, sizes, word, pair, triple, totals)})
 
     known = answers.filter("block is not null").select("block", "kind", "part", "counts")
     return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, SCORES), totals[0]
