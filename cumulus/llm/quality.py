@@ -51,8 +51,11 @@ class Network:
         return float(1 / (1 + np.exp(-np.clip(self.features(self.pooled(text)[0]) @ self.weights, -30, 30))))
 
 
-def train(texts: list[bytes], labels: list[int], epochs: int = 4, seed: int = 1) -> Network:
-    """Fit filters and weights by stochastic gradient steps (Adam), weighting both labels alike."""
+def train(texts: list[bytes], labels: list[int], steps: int = 500, seed: int = 1) -> Network:
+    """Fit filters and weights by stochastic gradient steps (Adam), weighting both labels alike.
+
+    Few texts are gone through more often, so that `steps` are taken in any case.
+    """
     rng = np.random.default_rng(seed)
     net = Network(rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32), rng.normal(0, 0.1, 2 * FILTERS + 1))
     good = sum(labels)
@@ -63,7 +66,7 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 4, seed: int = 1)
     share = {1: len(labels) / (2 * good), 0: len(labels) / (2 * (len(labels) - good))}
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (net.filters, net.weights)]
     step, batch = 0, 16
-    for _ in range(epochs):
+    for _ in range(-(-steps * batch // len(texts))):
         order = rng.permutation(len(texts))
         for begin in range(0, len(order), batch):
             grads = [np.zeros_like(net.filters), np.zeros_like(net.weights)]
