@@ -1,8 +1,11 @@
 """Personal data in texts, by weak supervision and built-in SQL functions only.
 
-Patterns propose spans of four kinds. Five labelers vote on each: the strict
-format, the usual layout, a gazetteer, cue words nearby, and the characters
-around it. Expectation-maximisation estimates how reliable each labeler is
+Patterns propose spans of four kinds, and so do two of the labelers: cue words
+propose the number after them, gazetteers what ends or begins with one of
+their entries. Five labelers then vote on each span: the strict format, the
+usual layout, a gazetteer, cue words nearby, and the characters around it.
+The strict format has no opinion on spans that its pattern can't match.
+Expectation-maximisation estimates how reliable each labeler is
 from the counts of vote patterns (a few hundred rows at most, whatever the
 corpus). A logistic classifier fitted to the resulting probabilities then
 decides on spans whose strict format fails. Spans with a valid format always
@@ -29,18 +32,22 @@ PATTERNS = {
 }
 # What a text must contain for a pattern to be tried at all.
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+# The second form of each layout is that of spans which cue words or gazetteers propose.
 LAYOUTS = {
-    "email": r"^[A-Za-z0-9._%+-]{1,64}@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}$",
-    "ip": r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$",
-    "card": r"^([0-9]{15,16}|[0-9]{4}([ -][0-9]{4}){3})$",
-    "phone": r"^\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}$",
+    "email": r"^[A-Za-z0-9._%+-]{1,64}@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}$|(?i)^[a-z][a-z0-9._%+-]+\W+at\W+([a-z0-9-]+(\.|\W+dot\W+))+[a-z]{2,}$",
+    "ip": r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$|(?i)^([0-9a-f]{1,4}::?){3,7}[0-9a-f]{1,4}$",
+    "card": r"^([0-9]{15,16}|[0-9]{4}([ -][0-9]{4}){3})$|^[0-9]{4}([./][0-9]{4}){3}$",
+    "phone": r"^\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}$|^\(?[0-9]{2,5}\)?([ .-]?[0-9]{2,8})*[ .-]?[0-9]{3,8}$|^0[0-9]([ .][0-9]{2}){4}$",
 }
 # Common top-level domains, first octets of public addresses, card issuers' first digits, country codes.
+DOMAINS = "com|org|net|edu|gov|io|info|de|fr|es|it|nl|uk|eu|us|ca"
+COUNTRY_CODES = "1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+NETWORKS = "2[0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80"  # public, local and link addresses of version 6
 GAZETTEERS = {
-    "email": r"\.(com|org|net|edu|gov|io|info|de|fr|es|it|nl|uk|eu|us|ca)$",
-    "ip": r"^([1-9]|[1-9][0-9]|1[0-9][0-9]|2[01][0-9]|22[0-3])\.",
+    "email": rf"(?i)\b({DOMAINS})$",
+    "ip": rf"(?i)^(([1-9]|[1-9][0-9]|1[0-9][0-9]|2[01][0-9]|22[0-3])\.|({NETWORKS}):)",
     "card": r"^[3-6]",
-    "phone": r"^\+(1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
+    "phone": rf"^(\+|00)({COUNTRY_CODES})",
 }
 CUES = {
     "email": r"(?i)\b(e-?mail|mail|contact|write to|correo|courriel)\b",
@@ -48,6 +55,18 @@ CUES = {
     "card": r"(?i)\b(card|credit|visa|mastercard|amex|karte|carte|tarjeta)\b",
     "phone": r"(?i)\b(phone|tel|call|mobile|fax|telefon|téléphone|teléfono)\b",
 }
+AT, DOT = r"(?:\x20?[\[(]at[\])]\x20?)", r"(?:\x20?[\[(]dot[\])]\x20?|\x20dot\x20)"
+DATE = r"(?:19|20)[0-9]{2}[-./][0-9]{1,2}[-./]|[0-9]{1,2}[-./][0-9]{1,2}[-./](?:19|20)[0-9]{2}"
+PHONE_CUE = r"(?<=\b(?:phone|tel|call|mobile|fax|telefon|téléphone|teléfono)\b[^0-9+\n]{0,12})"
+# What a text must hold for the labelers' own search to be tried, and what they propose. None overlaps a match of PATTERNS
+# of the same kind: written-out addresses have no @, addresses of version 6 no dots, phone numbers no plus sign.
+PROPOSALS = {
+    "email": (r"(?i)\Wat\W", rf"(?i)(?<![@a-z0-9._%+-])[a-z0-9._%+-]{{1,64}}+(?:{AT}(?:[a-z0-9-]{{1,63}}(?:{DOT}|\.))|\x20at\x20(?:[a-z0-9-]{{1,63}}{DOT}))"
+                               rf"(?:[a-z0-9-]{{1,63}}(?:{DOT}|\.)){{0,4}}(?:{DOMAINS})(?![a-z0-9-])"),
+    "ip": (r"(?i):[0-9a-f]", rf"(?i)(?<![\w:.])(?:{NETWORKS})(?:::?[0-9a-f]{{1,4}}){{2,7}}(?![\w:])"),
+    "card": (r"[0-9][./][0-9]{4}[./]", r"(?<![0-9./])[3-6][0-9]{3}(?:[./][0-9]{4}){3}(?![0-9./][0-9])"),
+    "phone": (r"00[1-9]|" + CUES["phone"], rf"(?=[0-9(])(?<![0-9+(])(?!{DATE})(?:{PHONE_CUE}|(?=00(?:{COUNTRY_CODES})))\(?[0-9](?:[\x20().-]{{0,2}}[0-9]){{6,14}}(?![0-9])"),
+}
 VOTES = ("format_vote", "layout_vote", "list_vote", "cue_vote", "edge_vote")
 CONTEXT = 24
 
@@ -71,29 +90,32 @@ def valid_format() -> Column:
 
 
 def candidates(texts: DataFrame) -> DataFrame:
-    """Every pattern match with its position in code points and the characters around it.
+    """Every match of a pattern or proposal, with its position in code points and the characters around it.
 
     Each match is put between marks, so that one pass of the pattern gives
     both the matches and, from the lengths of the pieces, their positions.
     """
     clean = F.translate("text", MARK, NEUTRAL)
 
-    def pieces(kind: str) -> Column:
-        marked = F.regexp_replace(clean, F.lit(PATTERNS[kind]), F.lit(f"{MARK}$0{MARK}"))
-        tried = F.when(F.contains("text", F.lit(NEEDED[kind])), F.split(marked, MARK))
+    def pieces(kind: str, proposed: bool) -> Column:
+        pattern = PROPOSALS[kind][1] if proposed else PATTERNS[kind]
+        needed = F.col("text").rlike(PROPOSALS[kind][0]) if proposed else F.contains("text", F.lit(NEEDED[kind]))
+        marked = F.regexp_replace(clean, F.lit(pattern), F.lit(f"{MARK}$0{MARK}"))
+        tried = F.when(needed, F.split(marked, MARK))
         described = F.transform(tried, lambda p, i: F.struct(
             F.length(p).alias("size"), F.when(i % 2 == 1, p).alias("match"),
             F.left(p, F.lit(CONTEXT)).alias("head"), F.right(p, F.lit(CONTEXT)).alias("tail")))
-        return F.struct(F.lit(kind).alias("kind"), described.alias("pieces"))
-
-    found = texts.select("doc_id", "text_key", F.inline(F.filter(F.array(*map(pieces, PATTERNS)), lambda x: F.size(x["pieces"]) > 1)))
-    order = Window.partitionBy("doc_id", "text_key", "kind").orderBy("pos")
-    rows = (saved(found, "marked_texts").dropDuplicates(["doc_id", "text_key", "kind"])
-            .select("doc_id", "text_key", "kind", F.posexplode("pieces").alias("pos", "piece"))
-            .select("doc_id", "text_key", "kind", "pos", "piece.*"))
+        return F.struct(F.lit(kind).alias("kind"), F.lit(proposed).alias("proposed"), described.alias("pieces"))
+
+    searches = [pieces(kind, proposed) for kind in PATTERNS for proposed in (False, True)]
+    found = texts.select("doc_id", "text_key", F.inline(F.filter(F.array(*searches), lambda x: F.size(x["pieces"]) > 1)))
+    key = ["doc_id", "text_key", "kind", "proposed"]
+    order = Window.partitionBy(*key).orderBy("pos")
+    rows = (saved(found, "marked_texts").dropDuplicates(key)
+            .select(*key, F.posexplode("pieces").alias("pos", "piece")).select(*key, "pos", "piece.*"))
     return (rows.withColumns({"end": F.sum("size").over(order), "before": F.lag("tail").over(order), "after": F.lead("head").over(order)})
             .filter("match is not null")
-            .select("doc_id", "text_key", "kind", (F.col("end") - F.col("size")).alias("start"), "end", "match", "before", "after"))
+            .select(*key, (F.col("end") - F.col("size")).alias("start"), "end", "match", "before", "after"))
 
 
 def voted(spans: DataFrame) -> DataFrame:
@@ -103,8 +125,8 @@ def voted(spans: DataFrame) -> DataFrame:
 
     match, around = F.col("match"), F.concat_ws(" ", "before", "after")
     inside = F.col("before").rlike(r"[\p{L}0-9_]$") | F.col("after").rlike(r"^[\p{L}0-9_]")
-    return spans.withColumn("valid", valid_format()).withColumns({
-        "format_vote": vote(F.col("valid"), -1),
+    return spans.withColumn("valid", ~F.col("proposed") & valid_format()).withColumns({
+        "format_vote": F.when(F.col("proposed"), 0).otherwise(vote(F.col("valid"), -1)),
         "layout_vote": vote(by_kind({k: match.rlike(p) for k, p in LAYOUTS.items()}), -1),
         "list_vote": vote(by_kind({k: match.rlike(p) for k, p in GAZETTEERS.items()}), 0),
         "cue_vote": vote(by_kind({k: around.rlike(p) for k, p in CUES.items()}), 0),
@@ -155,7 +177,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     A span has kind, start, end (code points, end exclusive), match and valid,
     which says that it keeps the strict format of its kind; the others were
-    added by the classifier. Spans are ordered by kind, then start. Null and
+    added by the classifier, such as written-out addresses (`ann at mail dot
+    org`) or phone numbers without a country code after a word like "call". Spans are ordered by kind, then start. Null and
     empty texts have none. Every row gives a row, repeated and null doc_ids
     too; an empty table gives an empty table. Other columns are not read.
     """
