@@ -95,7 +95,7 @@ def candidates(texts: DataFrame) -> DataFrame:
     Each match is put between marks, so that one pass of the pattern gives
     both the matches and, from the lengths of the pieces, their positions.
     """
-    clean = F.translate("text", MARK, NEUTRAL)
+    clean = F.when(F.contains("text", F.lit(MARK)), F.translate("text", MARK, NEUTRAL)).otherwise(F.col("text"))
 
     def pieces(kind: str, proposed: bool) -> Column:
         pattern = PROPOSALS[kind][1] if proposed else PATTERNS[kind]
