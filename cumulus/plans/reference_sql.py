@@ -481,3 +481,26 @@ FROM (SELECT a.country, a.province, a.lat, a.lon, a.new_cases, count(*) AS k, CA
     FROM facts, (SELECT max(date) AS last FROM facts)
     WHERE outcome = 'confirmed' AND date IN (last, last - 7) AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND (lat <> 0 OR lon <> 0)
     GROUP BY country, province, lat, lon) WHERE new_cases IS NOT NULL)""")
+
+CORRECTION_BURSTS = """
+WITH weekly AS (
+  SELECT CAST(date_trunc('week', released_at) AS DATE) AS week, outcome, country_region AS country,
+         count(DISTINCT (coalesce(province_state, ''), report_date)) AS corrected_cells
+  FROM case_revisions GROUP BY ALL),
+compared AS (
+  SELECT *, coalesce(sum(corrected_cells) OVER (PARTITION BY outcome, country ORDER BY week
+         RANGE BETWEEN INTERVAL 84 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING), 0) / 12 AS usual_cells
+  FROM weekly)
+SELECT week, outcome, country, corrected_cells, usual_cells FROM compared
+WHERE week >= (SELECT min(week) FROM weekly) + INTERVAL 84 DAYS
+  AND corrected_cells >= 5 AND corrected_cells > 3 * usual_cells"""
+
+CORRECTED_CELLS_TREND = """
+WITH cells AS (
+  SELECT DISTINCT outcome, CAST(released_at AS DATE) AS released_on, country_region, coalesce(province_state, '') AS province, report_date
+  FROM case_revisions),
+dates AS (
+  SELECT outcome, CAST(unnest(generate_series(min(released_on), max(released_on), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM cells GROUP BY outcome)
+SELECT date, outcome, count(DISTINCT (country_region, province, report_date)) AS corrected_cells
+FROM dates JOIN cells USING (outcome) WHERE released_on BETWEEN date - 27 AND date GROUP BY ALL"""

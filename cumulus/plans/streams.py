@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.operators import correction_volume
 from cumulus.plans.jobs import source_key
 from cumulus.plans.revisions import REVISIONS_TABLE
 from cumulus.session import work_path
 from cumulus.sources.feed import read_parquet_feed
 from cumulus.streaming import revisions as streaming
+from cumulus.streaming.correction_volume import run_cell_sketches
 
 
 def revisions_source(source_dir: str) -> str:
@@ -51,3 +53,19 @@ def stream_latest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = read_parquet_feed(spark, source_dir)
     return streaming.run_latest_totals_stream(spark, feed, source, f"{base}/state_batches",
                                               f"{base}/country_versions", f"{base}/batch_progress")
+
+
+def cell_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored sketches of corrected cells, after adding what the feed has new."""
+    base = stream_state(spark, "cell_sketches", source_dir)
+    return run_cell_sketches(spark, revisions_source(source_dir), f"{base}/sketch_batches", f"{base}/batch_progress")
+
+
+def correction_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert on weeks in which a country's history was corrected far more than usual."""
+    return correction_volume.correction_bursts(cell_sketches(spark, source_dir))
+
+
+def corrected_cells_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each outcome's history was corrected in the four weeks up to every day."""
+    return correction_volume.trailing_cells(cell_sketches(spark, source_dir))
