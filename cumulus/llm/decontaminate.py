@@ -4,9 +4,10 @@ Numbers, units after numbers, and names are replaced by typed placeholders,
 so that a question with other values keeps its template. Template windows of
 five words, or as long as a shorter item, are joined by hash with those of the
 benchmark. An item counts as
-contained if enough of its windows follow in place. Windows in which a name is
-replaced by another one than elsewhere don't count; equal numbers can be
-different quantities, so each may get its own new value.
+contained if enough of its windows follow in place. Windows in which a name, a
+unit or a number is replaced by another one than elsewhere don't count. Equal
+numbers can be different quantities, so what a number counts is part of it:
+5 apples and 5 pears may get values of their own, 5 apples named twice may not.
 """
 
 from __future__ import annotations
@@ -67,6 +68,20 @@ def template(text: str, begins: bool = True, after_number: bool = False) -> tupl
     return canonical, original, slot
 
 
+def singular(unit: str) -> str:
+    """A unit without its plural ending; other words as they are."""
+    if unit == "feet":
+        return "foot"
+    return next((unit[:-n] for n in (1, 2) if len(unit) > 3 and unit.endswith("s") and unit[:-n] in UNITS), unit)
+
+
+def slot_values(canonical: list[str], original: list[str]) -> list[str | None]:
+    """What fills each placeholder: a name, a unit, or a number with the word after it."""
+    after = [*original[1:], ""]
+    return [f"{word} {singular(then)}" if kind == "<number>" else singular(word) if kind == "<unit>" else word if kind == "<name>" else None
+            for kind, word, then in zip(canonical, original, after)]
+
+
 def hashes_of(words: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
 
@@ -97,7 +112,7 @@ def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[
     as it is where other words lead in. With `known`, texts also have windows
     of the `short` sizes, each different one once.
     `of` is the number of windows of the text, `templates` that of those which
-    are templates; `slots` has a template's names by their place.
+    are templates; `slots` has what fills a template's placeholders, by their place.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(known.value, np.uint8) if known else None
@@ -106,6 +121,7 @@ def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[
             for i, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 for reading, lead in enumerate([(True, False)] if known else [(True, False), (False, False), (False, True)]):
                     canonical, original, slot = template(text, *lead)
+                    values = slot_values(canonical, original)
                     slots, literal = np.array(slot, bool), hashes_of(canonical)
                     exact = literal.copy()
                     exact[slots] = hashes_of([w for w, s in zip(original, slot) if s])
@@ -117,8 +133,8 @@ def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[
                         if size < WINDOW:
                             at = at[np.unique(hashes[at], return_index=True)[1]]
                         for key, p in zip(hashes[at].view(np.int64).tolist(), at.tolist()):
-                            names = [w if c == "<name>" and open_[p] else None for w, c in zip(original[p:p + size], canonical[p:p + size])]
-                            rows.append((i, key, p, bool(is_template[p]), len(hashes), templates, size, names))
+                            filled = values[p:p + size] if open_[p] else [None] * size
+                            rows.append((i, key, p, bool(is_template[p]), len(hashes), templates, size, filled))
             columns = list(zip(*rows)) or [()] * len(WINDOWS)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, WINDOWS)], schema=WINDOWS)
 
@@ -127,11 +143,11 @@ def template_windows(table: DataFrame, id_column: str, known=None, short: tuple[
 
 
 def agreeing(found: list[dict]) -> list[dict]:
-    """Windows of one alignment whose names are unchanged or have their most frequent replacement."""
+    """Windows of one alignment whose placeholders are filled as before or with their most frequent replacement."""
     pairs = [[(w["at"] + i, a, b) for i, (a, b) in enumerate(zip(w["slots"], w["doc_slots"])) if a != b] for w in found]
     usual: dict[str, str] = {}
-    for (name, other), _ in sorted(Counter((a, b) for _, a, b in set(chain(*pairs))).items(), key=lambda p: (p[1], p[0])):
-        usual[name] = other  # the most frequent one comes last
+    for (value, other), _ in sorted(Counter((a, b) for _, a, b in set(chain(*pairs))).items(), key=lambda p: (p[1], p[0])):
+        usual[value] = other  # the most frequent one comes last
     return [w for w, changed in zip(found, pairs) if all(usual[a] == b for _, a, b in changed)]
 
 
@@ -148,8 +164,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = SHAR
     """(doc_id, item_id, windows, item_windows): benchmark items that documents contain.
 
     An item is contained if a document has at least `share` of its template
-    windows, counted where they keep their distances and agree on names; or `share` of all its windows, where those with too few literal words for
-    a template must have the same words. Repeated rows of either table give
+    windows, counted where they keep their distances and agree on names, units
+    and numbers; or `share` of all its windows, where those with too few literal
+    words for a template must have the same words. Repeated rows of either table give
     one match. Null and empty texts match nothing; rows without an id take no
     part. Other columns are not read.
     """
