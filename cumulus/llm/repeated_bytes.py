@@ -2,9 +2,12 @@
 
 A string of 200 bytes holds several anchors: 48-byte strings picked by their
 hash alone, wherever they stand. If one anchor in it is unique, so is the
-whole string. A bitmap of repeated anchors therefore leaves few strings, and
-only texts that have some are shuffled. Their strings are counted across the
-corpus by a 60-bit hash.
+whole string. A bitmap of repeated anchors therefore leaves few strings.
+
+These are cut into passages, so that all strings of a passage share the anchor
+with the smallest hash. Equal strings have equal anchors: passages are counted,
+dealt out by anchor, and each group gets a run-length index of its own, which
+finds the long matches among its bytes.
 """
 
 from __future__ import annotations
@@ -17,16 +20,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.block_counts import count_in_corpus, counts_of_keys, in_blocks
 from cumulus.llm.common import id_and_text, read_documents, saved, text_bytes
+from cumulus.llm.run_index import repeated_spans
 
 LENGTH, ANCHOR, EVERY = 200, 48, 16
 MAP_BITS = 28  # the bitmap of repeated anchors has 2**28 bits, at any input size
 RANGE_BITS = 11  # anchors are counted in 2**11 ranges of their hashes
 ANCHORS_AT_ONCE = 1 << 22
-KEY_BITS = 60
 STRETCH = 1 << 18
-BLOCK_BYTES = 2_500_000  # nearly every byte of a block can start a string to count
+INDEX_BYTES = 1 << 21  # an index takes whole groups of passages until it has so many bytes
+GROUP_BYTES = 1 << 22  # larger groups are settled string by string, in many tasks
+BATCH_BYTES = 1 << 24
+PASSAGE = "struct<at: int, anchor: long, again: boolean, passage: binary>"
+SPANS = "anchor long, id long, start int, end int"
 BYTE = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
@@ -110,78 +116,171 @@ def repeated_anchors(texts: DataFrame) -> bytes:
     return bytes(out)
 
 
-def suspects(text: bytes, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(start, key) of each long string whose anchors all seem to repeat."""
-    starts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each `width` values in a row."""
+    size = 1
+    while size * 2 <= width:
+        values, size = np.minimum(values[:-size], values[size:]), size * 2
+    return np.minimum(values[:len(values) - width + size], values[width - size:])
+
+
+def suspects(total: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where long strings start whose picked anchors all seem to repeat."""
+    size = len(total) - 1
+    at, anchor = picked(total)
+    bit = (anchor >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    unique = np.zeros(size - ANCHOR + 2, np.int32)
+    unique[at[known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 0] + 1] = 1
+    unique = np.cumsum(unique)
+    return np.flatnonzero(unique[LENGTH - ANCHOR + 1:] == unique[:size - LENGTH + 1])
+
+
+def passages(text: bytes, known: np.ndarray) -> list[dict]:
+    """The suspected strings of a text, joined while they follow each other and share their smallest anchor.
+
+    `again` tells whether that anchor stands in the passage more than once;
+    only then can the passage repeat a string within itself.
+    """
+    found = []
     for start, data in stretches(text):
         total = running_sum(data)
-        at, anchor = picked(total)
-        bit = (anchor >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-        unique = np.zeros(len(data) - ANCHOR + 2, np.int32)
-        unique[at[known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 0] + 1] = 1
-        unique = np.cumsum(unique)
-        left = np.flatnonzero(unique[LENGTH - ANCHOR + 1:] == unique[:len(data) - LENGTH + 1])
-        if len(left):
-            starts.append(left + start)
-            keys.append(hashes(total, LENGTH, left) >> np.uint64(64 - KEY_BITS))
-    return np.concatenate(starts), np.concatenate(keys)
-
-
-def texts_with(texts: DataFrame, known: Broadcast, repeats: bool) -> DataFrame:
-    """The texts that have strings which seem to repeat, or those that have none."""
+        left = suspects(total, known)
+        if not len(left):
+            continue
+        anchors = hashes(total, ANCHOR, slice(None))
+        least = smallest(anchors, LENGTH - ANCHOR + 1)[left]
+        cuts = np.flatnonzero((np.diff(left) != 1) | (least[1:] != least[:-1])) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(left)]):
+            first, end = int(left[a]), int(left[b - 1]) + LENGTH
+            again = np.count_nonzero(anchors[first:end - ANCHOR + 1] == least[a]) > 1
+            found.append({"at": start + first, "anchor": int(least[a].view(np.int64)), "again": again, "passage": data[first:end].tobytes()})
+    return found
+
+
+def untouched_texts(texts: DataFrame, known: Broadcast) -> DataFrame:
+    """The texts without any suspected string."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(known.value, np.uint8)
         for batch in batches:
-            yield batch.filter(pa.array([(len(suspects(t, table)[0]) > 0) == repeats for t in text_bytes(batch)], pa.bool_()))
+            yield batch.filter(pa.array([not any(len(suspects(running_sum(d), table)) for _, d in stretches(t))
+                                         for t in text_bytes(batch)], pa.bool_()))
 
     return texts.mapInArrow(run, texts.schema)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def suspected_texts(texts: DataFrame, known: Broadcast) -> DataFrame:
+    """The other texts, with their passages."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.binary()), ("passages", pa.list_(pa.struct(
+        [("at", pa.int32()), ("anchor", pa.int64()), ("again", pa.bool_()), ("passage", pa.binary())])))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, rows, size = np.frombuffer(known.value, np.uint8), [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch)):
+                if found := passages(text, table):
+                    rows.append({"doc_id": doc_id, "text": text, "passages": found})
+                    size += len(text)
+                    if size > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return texts.mapInArrow(run, f"doc_id long, text binary, passages array<{PASSAGE}>")
+
+
+def spans_by_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated stretches of the passages found once, by one run-length index for several groups.
+
+    Rows come in the order of their anchors, and no group is split.
+    """
+    def settle(rows: list[tuple]) -> pa.RecordBatch:
+        string, start, end = repeated_spans([r[4] for r in rows], LENGTH)
+        once = np.array([r[2] == 1 for r in rows])[string]
+        anchor, ids = (np.array([r[i] for r in rows], np.int64)[string[once]] for i in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(ids), pa.array(start[once], pa.int32()), pa.array(end[once], pa.int32())],
+                                          names=["anchor", "id", "start", "end"])
+
+    def groups() -> Iterator[list[tuple]]:
+        group: list[tuple] = []
+        for batch in batches:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "n", "again", "passage"))):
+                if group and group[0][0] != row[0]:
+                    yield group
+                    group = []
+                group.append(row)
+        yield group
+
+    rows, size = [], 0
+    for group in groups():
+        # Passages found several times repeat as a whole; a single one can only repeat within itself.
+        if any(r[2] == 1 for r in group) and (len(group) > 1 or group[0][3]):
+            rows += group
+            size += sum(len(r[4]) for r in group)
+            if size > INDEX_BYTES:
+                yield settle(rows)
+                rows, size = [], 0
+    if rows:
+        yield settle(rows)
+
+
+def spans_by_string(distinct: DataFrame) -> DataFrame:
+    """Repeated strings of passages, each string counted on its own: no group is held in one task."""
+    starts = F.sequence(F.lit(0), F.length("passage") - LENGTH)
+    strings = distinct.select("anchor", "id", "n", F.posexplode(F.transform(starts, lambda i: F.substr("passage", i + 1, F.lit(LENGTH)))).alias("start", "string"))
+    repeated = strings.groupBy("string").agg(F.sum("n").alias("n")).filter("n > 1").select("string")
+    return strings.join(repeated, "string").select("anchor", "id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+def repeated_stretches(found: DataFrame, group_bytes: int) -> DataFrame:
+    """(anchor, id, start, end): the stretches to remove from each distinct passage, which may overlap."""
+    distinct = saved(found.groupBy("anchor", "id", "again", "passage").agg(F.count("*").alias("n")), "distinct_passages")
+    large = saved(distinct.groupBy("anchor").agg(F.sum(F.length("passage")).alias("size")).filter(F.col("size") > group_bytes)
+                  .select("anchor"), "large_groups")
+    whole = distinct.filter("n > 1").select("anchor", "id", F.lit(0).alias("start"), F.length("passage").alias("end"))
+    indexed = (distinct.join(large, "anchor", "left_anti").select("anchor", "id", "n", "again", "passage")
+               .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(spans_by_index, SPANS))
+    return whole.unionByName(indexed).unionByName(spans_by_string(distinct.join(large, "anchor", "left_semi")))
+
+
+def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove the given stretches from each text."""
+    types = pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()
+    for batch in batches:
+        rows = []
+        for doc_id, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), batch.column("spans")):
+            depth = np.zeros(len(text) + 1, np.int32)
+            if spans.is_valid:
+                np.add.at(depth, spans.values.field("start").to_numpy(), 1)
+                np.add.at(depth, spans.values.field("end").to_numpy(), -1)
+            gone = np.cumsum(depth)[:-1] > 0
+            runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+            rows.append((doc_id, len(text), int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)],
+                                         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+
+def remove_repeats(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): texts without repeated strings of 200 bytes.
 
     Every byte of a string that also starts anywhere else in the corpus goes,
     in all places; `kept` has the other bytes, which may break a character.
-    Null texts count as empty. Every row is a text of its own, repeated and
-    null doc_ids too; an empty table gives an empty table. Other columns are
-    not read.
+    Strings are compared byte by byte. Null texts count as empty. Every row is
+    a text of its own, repeated and null doc_ids too; an empty table gives an
+    empty table. Other columns are not read. Passages of one anchor with more
+    than `group_bytes` in all are compared string by string across the cluster.
     """
     texts = id_and_text(docs)
     known = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts))
-    untouched = texts_with(texts, known, False).select(
+    untouched = untouched_texts(texts, known).select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept"))
-    blocks, bits = in_blocks(saved(texts_with(texts, known, True), "repeating_texts"), BLOCK_BYTES)
-
-    def block_keys(table: pa.Table) -> tuple[list[bytes], list[np.ndarray], np.ndarray]:
-        texts, repeats = text_bytes(table), np.frombuffer(known.value, np.uint8)
-        found = [suspects(t, repeats) for t in texts]
-        return texts, [f[0] for f in found], np.concatenate([np.zeros(0, np.uint64), *(f[1] for f in found)])
-
-    def keys_of(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-        keys = block_keys(table)[2]
-        return [(keys, np.ones(len(keys)))]
-
-    answers = count_in_corpus(blocks, bits, keys_of, [KEY_BITS])
-
-    def cut(table: pa.Table, counted: pa.Table) -> pa.Table:
-        texts, starts, keys = block_keys(table)
-        again, rows, at = counts_of_keys(counted, 0, keys) > 1, [], 0
-        for i, text, own in zip(table["doc_id"].to_pylist(), texts, starts):
-            begin = own[again[at:at + len(own)]]
-            at += len(own)
-            depth = np.zeros(len(text) + 1, np.int32)
-            depth[begin] += 1
-            depth[begin + LENGTH] -= 1
-            gone = np.cumsum(depth)[:-1] > 0
-            spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-            rows.append((i, len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
-        types = pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    counted = answers.filter("block is not null").select("block", "kind", "part", "counts")
-    return untouched.unionByName(blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    # Saved with their numbers, so that these stay the same if a task is repeated.
+    others = saved(suspected_texts(texts, known).withColumn("row", F.monotonically_increasing_id()), "suspected_texts")
+    found = others.select("row", F.inline("passages")).withColumn("id", F.xxhash64("passage"))
+    spans = (found.select("row", "at", "anchor", "id").join(repeated_stretches(found.drop("row", "at"), group_bytes), ["anchor", "id"])
+             .groupBy("row").agg(F.collect_list(F.struct((F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))).alias("spans")))
+    return untouched.unionByName(others.select("row", "doc_id", "text").join(spans, "row", "left").select("doc_id", "text", "spans")
+                                 .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def repeated_bytes_digest(spark: SparkSession, source_dir: str) -> DataFrame:
