@@ -33,6 +33,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def size_of(texts: DataFrame) -> int:
+    """The UTF-8 bytes of all texts together."""
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The UTF-8 bytes of every text of a batch."""
     return pc.cast(batch.column(column), pa.binary()).to_pylist()

@@ -16,11 +16,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.common import id_and_text, read_documents, saved, text_bytes, unused_name
+from cumulus.llm.common import id_and_text, read_documents, saved, size_of, text_bytes, unused_name
 from cumulus.llm.seen_filter import PARTS_DDL, SeenFilter, all_set, probes, seen_twice
 
 WHITE_SPACE = b" \t\n\v\f\r"
-FILTER_BITS = 1 << 27
+LEAST_BITS, MOST_BITS = 1 << 27, 1 << 30  # filters of 16 to 128 MB
+BYTES_A_BIT = 8  # so a line of 64 bytes has eight bits
+
+
+def filter_size(text_size: int) -> int:
+    """Bits of a filter for the lines of so many bytes of text: a power of two, safe to broadcast."""
+    return min(max(1 << (text_size // BYTES_A_BIT).bit_length(), LEAST_BITS), MOST_BITS)
 
 
 def keyed_lines(text: bytes, min_chars: int) -> dict[bytes, list[int]]:
@@ -37,7 +43,7 @@ def hashes_of(keys) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(k) for k in keys), np.uint64)
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int = FILTER_BITS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int | None = None) -> DataFrame:
     """Remove repeated lines; returns `docs` with new text, plus n_lines and n_dropped.
 
     A line's key is the line without ASCII white space at its ends and with
@@ -49,9 +55,14 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int = FILTER_
     repeat both id and text are one document and are treated alike. An empty
     table gives an empty table. Columns named n_lines or n_dropped are
     replaced; all others are passed on.
+
+    The filters have `filter_bits` bits (a power of two); by default they grow
+    with the texts. Above 8 GB of text they stay at 128 MB and let more unique
+    lines through to the exact step, which keeps results the same.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs).filter("doc_id is not null")
+    filter_bits = filter_bits or filter_size(size_of(texts))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = SeenFilter(filter_bits)

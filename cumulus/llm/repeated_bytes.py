@@ -20,12 +20,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.common import id_and_text, read_documents, saved, text_bytes
+from cumulus.llm.common import id_and_text, read_documents, saved, size_of, text_bytes
 from cumulus.llm.run_index import repeated_spans
 
 LENGTH, ANCHOR, EVERY = 200, 48, 16
 MAP_BITS = 28  # the bitmap of repeated anchors has 2**28 bits, at any input size
-RANGE_BITS = 11  # anchors are counted in 2**11 ranges of their hashes
+LEAST_RANGES, RANGE_BYTES = 11, 1 << 26  # anchors are counted in 2**11 ranges of their hashes, or one for so many bytes of text
 ANCHORS_AT_ONCE = 1 << 22
 STRETCH = 1 << 18
 INDEX_BYTES = 1 << 21  # an index takes whole groups of passages until it has so many bytes
@@ -73,18 +73,24 @@ def picked(total: np.ndarray, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
     return at + start, anchor[at]
 
 
-def repeated_anchors(texts: DataFrame) -> bytes:
+def range_bits(text_size: int) -> int:
+    """The power of two of ranges in which the anchors of so many bytes of text are counted."""
+    return min(max((text_size // RANGE_BYTES).bit_length(), LEAST_RANGES), MAP_BITS - 3)
+
+
+def repeated_anchors(texts: DataFrame, bits_of_range: int) -> bytes:
     """A bitmap, by the first bits of their hash, of the anchors found more than once.
 
     Tasks send 40 bits of each distinct anchor's hash, sorted and as
-    differences, split by range; every range is counted on its own.
+    differences, split by range; every range is counted on its own. There are
+    2**`bits_of_range` ranges, at least 2**8, so that differences fit 32 bits.
     """
-    low = 40 - RANGE_BITS
+    low = 40 - bits_of_range
 
     def rows(anchors: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(anchors) >> np.uint64(24), return_counts=True)
         keys = np.repeat(keys, np.minimum(counts, 2)).astype(np.int64)
-        edges = np.searchsorted(keys, np.arange(2**RANGE_BITS + 1) << low)
+        edges = np.searchsorted(keys, np.arange(2**bits_of_range + 1) << low)
         parts = [(i, np.diff(keys[a:b] - (i << low), prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
                  for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
         return pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())], names=["range", "keys"])
@@ -106,11 +112,11 @@ def repeated_anchors(texts: DataFrame) -> bytes:
     def count(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(np.frombuffer(k, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.int64) for k in table["keys"].to_pylist()]
         distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
-        bits = np.zeros(2**(MAP_BITS - RANGE_BITS), bool)
+        bits = np.zeros(2**(MAP_BITS - bits_of_range), bool)
         bits[distinct[counts > 1] >> (40 - MAP_BITS)] = True
         return pa.table({"range": table["range"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
-    width, out = 2**(MAP_BITS - RANGE_BITS) // 8, bytearray(2**MAP_BITS // 8)
+    width, out = 2**(MAP_BITS - bits_of_range) // 8, bytearray(2**MAP_BITS // 8)
     for row in texts.mapInArrow(gather, "range int, keys binary").groupBy("range").applyInArrow(count, "range int, bits binary").collect():
         out[row.range * width:(row.range + 1) * width] = row.bits
     return bytes(out)
@@ -270,7 +276,7 @@ def remove_repeats(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame
     than `group_bytes` in all are compared string by string across the cluster.
     """
     texts = id_and_text(docs)
-    known = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts))
+    known = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts, range_bits(size_of(texts))))
     untouched = untouched_texts(texts, known).select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cumulus.llm.line_dedup import dedup_lines, line_dedup_digest
+from cumulus.llm.line_dedup import dedup_lines, filter_size, line_dedup_digest
 from cumulus.llm.seen_filter import SeenFilter, all_set, merge_parts, probes
 from llm.documents import ODD, documents
 
@@ -83,3 +83,21 @@ def test_merged_filters_miss_no_repeat():
     twice = np.frombuffer(b"".join(m["twice"] for m in merged), np.uint8)
     assert all_set(twice, probes(seen[50:250], 1 << 16)).all()
     assert all_set(twice, probes(rng.integers(0, 2**63, 1000).astype(np.uint64), 1 << 16)).mean() < 0.02
+
+
+def test_filter_that_fits_its_lines_suspects_few_unique_ones():
+    bits, hashes = 1 << 20, np.random.default_rng(8).integers(0, 2**64, (1 << 20) // 8, np.uint64)
+    parts = []
+    for some in np.array_split(hashes, 16):  # as if sixteen tasks had read them
+        seen = SeenFilter(bits)
+        seen.add(some)
+        parts += seen.parts()
+    twice = np.zeros((bits // 8 // (1 << 16), 1 << 16), np.uint8)
+    for batch in merge_parts(iter(parts)):
+        for i, segment in zip(batch.column("segment").to_pylist(), batch.column("twice").to_pylist()):
+            twice[i] = np.frombuffer(segment, np.uint8)
+    assert all_set(twice.ravel(), probes(hashes, bits)).mean() < 0.05
+
+
+def test_filter_grows_with_the_text():
+    assert [filter_size(n) for n in (0, 2 * 10**9, 10**14)] == [1 << 27, 1 << 28, 1 << 30]

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cumulus.llm.repeated_bytes import GROUP_BYTES, remove_repeats
+from cumulus.llm.repeated_bytes import GROUP_BYTES, range_bits, remove_repeats, repeated_anchors
 from cumulus.llm.run_index import build, repeated_spans
 from llm.documents import ODD, documents
 
@@ -60,3 +60,10 @@ def test_repeated_rows_and_empty_tables(spark):
     rows = remove_repeats(documents(spark, [(None, text), (7, text), (7, text), (7, "short")])).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in rows) == [(0, 0), (7, 0), (7, 0), (7, 5)]
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_more_ranges_find_the_same_anchors(spark):
+    docs = documents(spark, ["".join(map(str, range(n, n + 300))) for n in range(0, 2000, 100)])
+    found = repeated_anchors(docs, 8)
+    assert any(found) and found == repeated_anchors(docs, 12)
+    assert range_bits(10**9) == 11 and range_bits(10**14) == 21
