@@ -210,3 +210,15 @@ def test_join_sides_are_measured_in_bytes(spark):
     for wide in (F.repeat(F.lit("x"), 5000), F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: i),
                  F.map_from_arrays(F.sequence(F.lit(1), F.lit(500)), F.sequence(F.lit(1), F.lit(500)))):
         assert not sized(spark.range(100).select("id", wide.alias("t")), 100 * 1000)[1]
+
+
+def test_facts_by_day_sends_wide_rows(spark):
+    """Storing a feed moves its rows in blocks of days, and keeps repeated rows, nulls and gaps between days."""
+    days = [f"d_2021_03_{d:02d}" for d in range(1, 26) if d != 7]
+    rows = [("N", "A", 1.0, 2.0, *range(24)), ("N", "A", 1.0, 2.0, *range(24)), (None, "B", None, None, *[None] * 12, *[-1] * 12)]
+    wide = spark.createDataFrame(rows, f"province_state string, country_region string, lat double, long double, {', '.join(f'{d} long' for d in days)}")
+    feed = feed_of(wide, wide.limit(1))
+    moved = feed.facts_by_day()
+    assert sorted(map(repr, moved.collect())) == sorted(map(repr, feed.facts().collect()))
+    plan = moved._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode(cells") < plan.index("RebalancePartitions")  # above it: facts arise after the move
