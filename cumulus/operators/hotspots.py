@@ -2,7 +2,7 @@
 
 Places are points on the unit sphere in a grid of cubes as wide as the
 search radius, so all neighbours of a point lie in its cube or the 26 around
-it. A cube's points travel as blocks of bounded size, and pairs of blocks are
+it. A cube's points travel as blocks of about BLOCK_POINTS, and pairs of blocks are
 joined; within a pair, neighbours are counted and never listed. Places with
 equal coordinates are one point.
 """
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions.aggregates import strict_sum
@@ -37,6 +37,16 @@ def weekly_new_cases(facts: DataFrame, latest) -> DataFrame:
     return facts.filter(usable).groupBy(*LOCATION_KEY).agg(change.alias("new_cases")).filter("new_cases IS NOT NULL")
 
 
+def in_blocks(cubes: DataFrame) -> DataFrame:
+    """The points of each cube as lists of about BLOCK_POINTS.
+
+    A crowded cube is never held by one task, and a sparse one is a single block.
+    """
+    sizes = cubes.groupBy(*CUBE).agg(F.ceil(F.count(F.lit(1)) / BLOCK_POINTS).alias("parts"))
+    return (cubes.join(sizes, CUBE).withColumn("block", F.pmod(F.xxhash64("lat", "lon"), F.col("parts"))).groupBy(*CUBE, "block")
+            .agg(F.collect_list(F.struct("lat", "lon", "n", "cases", "px", "py", "pz")).alias("points")))
+
+
 def neighbour_sums(places: DataFrame, radius_km: float) -> DataFrame:
     """(lat, lon, neighbours, nearby_cases): places within the radius of each point, and their new cases."""
     # Straight through the earth, the radius is this long; half a turn or more reaches everything.
@@ -46,11 +56,7 @@ def neighbour_sums(places: DataFrame, radius_km: float) -> DataFrame:
     lat, lon = F.radians("lat"), F.radians("lon")
     at = {"px": F.cos(lat) * F.cos(lon), "py": F.cos(lat) * F.sin(lon), "pz": F.sin(lat)}
     cubes = points.withColumns(at).withColumns({c: F.floor(F.col(f"p{c}") / width).cast("int") for c in CUBE})
-    # Points are numbered within a part of their cube, never within a whole one, so no task holds a crowded cube.
-    part = cubes.withColumn("part", F.pmod(F.xxhash64("lat", "lon"), F.lit(64)))
-    order = Window.partitionBy(*CUBE, "part").orderBy("lat", "lon")
-    blocks = (part.withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK_POINTS)).groupBy(*CUBE, "part", "block")
-              .agg(*[F.collect_list(F.struct("lat", "lon", "n", "cases", *at)).alias("points")]))
+    blocks = in_blocks(cubes)
     steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     around = blocks.select("x", "y", "z", F.col("points").alias("others"))
     for c in CUBE:

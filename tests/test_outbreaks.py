@@ -291,3 +291,11 @@ def test_forecasts_know_nothing_later(spark):
         assert not known or forecast == sorted(forecast)
         if country == "C" and origin < FIRST + dt.timedelta(days=300):
             assert forecast == got["B", origin]
+
+
+def test_sparse_cube_is_one_block(spark):
+    points = spark.range(1100).selectExpr("if(id < 100, 0, 1) AS x", "0 AS y", "0 AS z", "id / 100D AS lat", "0D AS lon", "1L AS n", "id AS cases",
+                                          "0D AS px", "0D AS py", "0D AS pz")
+    blocks = [(r.x, len(r.points)) for r in areas.in_blocks(points).collect()]
+    assert [n for x, n in blocks if x == 0] == [100]
+    assert sum(n for x, n in blocks if x == 1) == 1000 and len(blocks) == 5
