@@ -6,6 +6,7 @@ import math
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from compare import _norm, assert_matches
 from pyspark.sql import functions as F
@@ -299,3 +300,15 @@ def test_sparse_cube_is_one_block(spark):
     blocks = [(r.x, len(r.points)) for r in areas.in_blocks(points).collect()]
     assert [n for x, n in blocks if x == 0] == [100]
     assert sum(n for x, n in blocks if x == 1) == 1000 and len(blocks) == 5
+
+
+def test_phases_of_many_series_together():
+    day, y = np.arange(60), np.log1p(np.random.default_rng(5).poisson(20, (9, 60)))
+    assert courses.all_best_phases(day, y, 1.0, 5) == [courses.best_phases(day, row, 1.0, 5) for row in y]
+
+
+def test_series_come_in_small_slices():
+    batch = pa.RecordBatch.from_pydict({"country": [str(i) for i in range(150)], "x": [[float(i), 1.0] for i in range(150)]})
+    parts = list(courses.series_slices(iter([batch]), "x"))
+    assert [len(x) for _, x in parts] == [64, 64, 22]
+    assert np.concatenate([x for _, x in parts])[:, 0].tolist() == list(range(150))
