@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cumulus.functions.aggregates import outcome_is, strict_sum
 from cumulus.operators.joins import join_checked, sized
-from cumulus.operators.reshape import key_columns, quote, sql_string, unpivot_days
+from cumulus.operators.reshape import date_of_position, key_columns, quote, sql_string, unpivot_days
 from cumulus.operators.totals import LOCATION_KEY
 from cumulus.sources.feed import CaseFeed, WideTable
 from cumulus.sources.headers import classify
@@ -164,6 +164,8 @@ SERIES_KEY = ["outcome", *LOCATION_KEY]
 # extra tasks beyond two.
 MAX_FALL_SCANS = 2
 
+DAYS_PER_WORD = 62  # days whose presence fits a whole number
+
 
 def downward_corrections(facts: DataFrame) -> DataFrame:
     """Days where a place's strict daily value falls below the day before.
@@ -273,6 +275,28 @@ def feed_day_gaps(facts: DataFrame, first: dt.date | None = None, last: dt.date
     return with_bounds.filter(gap).select(*SERIES_KEY, "first_day", "last_day", "filled_days")
 
 
+def feed_day_gaps_of_feed(feed: CaseFeed) -> DataFrame:
+    """`feed_day_gaps` straight from the wide rows.
+
+    A row's reported days are bits of a few whole numbers, which combine
+    map-side over the rows of a place; its cells are never shuffled.
+    """
+    days, parts = feed.days, []
+    groups = [days[i:i + DAYS_PER_WORD] for i in range(0, len(days), DAYS_PER_WORD)]
+    for outcome, table in feed.tables.items():
+        names = table.layout.days
+        words = [" + ".join(["0L", *[f"if({quote(names[d])} IS NULL, 0L, {1 << i}L)" for i, d in enumerate(g) if d in names]]) for g in groups]
+        parts.append(table.df.selectExpr(f"{sql_string(outcome)} AS outcome", *key_columns(table.layout), *[f"{w} AS w{i}" for i, w in enumerate(words)]))
+    per_place = reduce(DataFrame.unionByName, parts).groupBy(*SERIES_KEY).agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(len(groups))])
+    reported = (f"filter(sequence(0, {len(days) - 1}), i -> getbit(words[i div {DAYS_PER_WORD}], i % {DAYS_PER_WORD}) = 1)" if days
+                else "CAST(array() AS ARRAY<INT>)")
+    at = per_place.select(*SERIES_KEY, F.array(*[f"w{i}" for i in range(len(groups))]).alias("words")).selectExpr(*SERIES_KEY, f"{reported} AS days")
+    all_days = F.lit(len(days) - 1)
+    ends = at.select(*SERIES_KEY, F.get("days", F.lit(0)).alias("first"), F.try_element_at("days", F.lit(-1)).alias("last"), F.size("days").cast("long").alias("filled_days"))
+    return (ends.filter(F.col("first").isNull() | (F.col("first") > 0) | (F.col("last") < all_days))
+            .select(*SERIES_KEY, *[F.expr(date_of_position(days).replace("pos", c)).alias(f"{c}_day") for c in ("first", "last")], "filled_days"))
+
+
 def quarantine_cells(facts: DataFrame) -> DataFrame:
     """Facts with a missing or negative count, with the reason."""
     reason = (F.when(F.col("cases").isNull(), F.lit("missing"))

@@ -66,8 +66,7 @@ def downward_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_day_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places that start reporting late, stop early or never report, per outcome."""
-    feed = read_parquet_feed(spark, source_dir)
-    return quality.feed_day_gaps(feed.facts(), feed.first_day, feed.last_day)
+    return quality.feed_day_gaps_of_feed(read_parquet_feed(spark, source_dir))
 
 
 def repaired_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,9 +99,9 @@ def write_quarantine(spark: SparkSession, source_dir: str, quarantine_path: str,
     hold every fact exactly once. Returns the row count of each table,
     read back from storage.
     """
-    facts = read_parquet_feed(spark, source_dir).facts()
-    quality.quarantine_cells(facts).write.mode("overwrite").parquet(quarantine_path)
-    write_facts(quality.clean_cells(facts), clean_path)
+    feed = read_parquet_feed(spark, source_dir)
+    quality.quarantine_cells(feed.facts()).write.mode("overwrite").parquet(quarantine_path)
+    write_facts(quality.clean_cells(feed.facts()), clean_path)
     return {"quarantine": spark.read.parquet(quarantine_path).count(),
             "clean": spark.read.parquet(clean_path).count()}
 
