@@ -96,6 +96,26 @@ def test_a_merge_stopped_while_it_replaces_dates_loses_nothing(spark, sf001, scr
     assert same_rows(jobs.apply_revisions_in_place(spark, facts_path, revisions, marker), plans_rv.apply_revisions(spark, sf001))
 
 
+def test_a_merge_in_place_moves_no_stored_fact(spark, sf001, scratch, monkeypatch):
+    facts_path, merged = f"{scratch}/facts", []
+    jobs.ingest_parquet_feed(spark, sf001, facts_path)
+    write = jobs.write_days
+    monkeypatch.setattr(jobs, "BROADCAST_BYTES", 40_000)  # several groups of dates
+    monkeypatch.setattr(jobs, "write_days", lambda facts, *to: (merged.append(facts), write(facts, *to)))
+    final = jobs.apply_revisions_in_place(spark, facts_path, plans_rv.read_revisions(spark, sf001), f"{scratch}/applied")
+    assert same_rows(final, plans_rv.apply_revisions(spark, sf001))
+    assert len(merged) > 2
+    for facts in merged[1::2]:  # what replaces the old dates
+        assert "Exchange" not in facts._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("sizes,groups", [([], []), ([5], [1]), ([1, 2, 2, 2], [2, 2]), ([9, 1, 9], [1, 1, 1])])
+def test_dates_are_merged_in_groups_of_limited_size(sizes, groups):
+    days = [dt.date(2021, 1, 1) + dt.timedelta(days=i) for i in range(len(sizes))]
+    found = jobs.date_groups(list(zip(days, sizes)), 4)
+    assert [len(g) for g in found] == groups and sum(found, []) == days
+
+
 def test_an_older_correction_delivered_late_is_applied(spark, sf001, scratch):
     facts_path, marker = f"{scratch}/facts", f"{scratch}/applied"
     facts = jobs.ingest_parquet_feed(spark, sf001, facts_path)
