@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cumulus.operators import crosswalk, quality, series
 from cumulus.operators.revisions import revision_cells
 from cumulus.operators.snapshots import latest_snapshot
-from cumulus.plans.jobs import source_key, write_facts
+from cumulus.plans.jobs import source_key, write_days
 from cumulus.plans.revisions import REVISIONS_TABLE, read_revisions
 from cumulus.session import work_path
 from cumulus.sources.feed import WIDE_TABLES, read_parquet_feed
@@ -101,7 +101,7 @@ def write_quarantine(spark: SparkSession, source_dir: str, quarantine_path: str,
     """
     feed = read_parquet_feed(spark, source_dir)
     quality.quarantine_cells(feed.facts()).write.mode("overwrite").parquet(quarantine_path)
-    write_facts(quality.clean_cells(feed.facts()), clean_path)
+    write_days(quality.clean_cells(feed.facts_by_day()), clean_path)
     return {"quarantine": spark.read.parquet(quarantine_path).count(),
             "clean": spark.read.parquet(clean_path).count()}
 
