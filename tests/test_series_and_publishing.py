@@ -6,6 +6,7 @@ import pytest
 from compare import assert_matches, duckdb_rows
 from pyspark.sql import functions as F
 
+from cumulus.operators import quality
 from cumulus.operators import revisions as rv
 from cumulus.operators import series
 from cumulus.operators.reshape import FACT_SCHEMA
@@ -28,6 +29,23 @@ def test_matches_reference(spark, sf001, folder, name, fn, sql):
     assert assert_matches(fn(spark, source), sql, source) > 0
 
 
+def test_curated_and_clean_days_travel_in_blocks(spark, sf001):
+    """Between tasks, ten days of a place are one row."""
+    feed = read_parquet_feed(spark, sf001)
+    for rows in (publishing.curated(feed), quality.clean_cells(feed.facts_by_day())):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Generate posexplode") < plan.index("RebalancePartitions")
+        assert "date#" not in plan[plan.index("RebalancePartitions"):]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_cross_tab_has_one_group_for_ten_days(spark, sf001, folder):
+    source = sf001.replace("sf0.001", folder)
+    table = dashboard.daily_cross_tab(spark, source)
+    assert assert_matches(table, ref.DAILY_CROSS_TAB, source) > 0
+    assert "keys=[country" in (plan := table._jdf.queryExecution().executedPlan().toString()) and "block" in plan and "keys=[country, date" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_marker_tiles(spark, sf001, folder):
     source = sf001.replace("sf0.001", folder)
