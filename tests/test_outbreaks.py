@@ -312,3 +312,18 @@ def test_series_come_in_small_slices():
     parts = list(courses.series_slices(iter([batch]), "x"))
     assert [len(x) for _, x in parts] == [64, 64, 22]
     assert np.concatenate([x for _, x in parts])[:, 0].tolist() == list(range(150))
+
+
+def test_nearest_courses_in_a_large_block():
+    """Few pairs of a thousand made-up courses are measured, and the nearest are still those of a full search."""
+    rng, weeks = np.random.default_rng(5), np.arange(60)
+    peaks = np.exp(-((weeks - rng.uniform(0, 60, (1000, 1))) / rng.uniform(2, 12, (1000, 1))) ** 2) + 0.01 * rng.random((1000, 60))
+    peaks[500:520] = peaks[500]
+    shares, asked = peaks / peaks.sum(axis=1, keepdims=True), np.arange(495, 525)
+    queries, others, distances = courses.nearest_in_block(shares[asked], shares, asked, 5, 4)
+    assert len(queries) == 5 * len(asked)
+    for i, own in enumerate(asked):
+        full = courses.warped_distances(np.repeat(shares[own:own + 1], 1000, 0), shares, 4)
+        full[own] = np.inf
+        want = np.lexsort((np.arange(1000), full.round(9)))[:5]
+        assert others[queries == i].tolist() == want.tolist() and (distances[queries == i] == full[want]).all()
