@@ -11,7 +11,7 @@ import pytest
 from compare import _norm, assert_matches
 from pyspark.sql import functions as F
 
-from cumulus.operators import courses
+from cumulus.operators import courses, crosswalk
 from cumulus.operators import hotspots as areas
 from cumulus.operators.crosswalk import place_crosswalk
 from cumulus.operators.forecasts import country_forecasts
@@ -327,3 +327,18 @@ def test_nearest_courses_in_a_large_block():
         full[own] = np.inf
         want = np.lexsort((np.arange(1000), full.round(9)))[:5]
         assert others[queries == i].tolist() == want.tolist() and (distances[queries == i] == full[want]).all()
+
+
+def test_names_share_a_mark_only_if_much_is_the_same():
+    """Of 400 made-up names, every pair with few different letters shares a mark, but hardly any other pair does."""
+    rng = np.random.default_rng(8)
+    known = ["".join(rng.choice(list("bdfgklmnprst")) + rng.choice(list("aeiou")) for _ in range(rng.integers(2, 7))) for _ in range(200)]
+    used = [k[:i] + c + k[i + d:] for k in known for i, c, d in [(int(rng.integers(0, len(k))), str(rng.choice(["", "x", "xy"])), int(rng.integers(0, 2)))]]
+    marks, shared, alike = [set(crosswalk.known_marks(k)) for k in known], 0, 0
+    for name in used:
+        own = set(crosswalk.used_marks(name))
+        for k, m in zip(known, marks):
+            match = 5 * letters_changed(name, k) <= max(len(name), len(k))
+            assert not match or own & m, (name, k)
+            shared, alike = shared + bool(own & m), alike + match
+    assert alike > 100 and shared < alike + 0.02 * len(known) * len(used)
