@@ -28,16 +28,16 @@ def filled(totals: np.ndarray) -> np.ndarray:
     return np.where(last >= 0, totals[last], 0.0)
 
 
-def expected(totals: np.ndarray, ahead: int = AHEAD) -> np.ndarray:
-    """The totals of the next `ahead` days after a series of at least RECENT known ones; they never fall."""
-    recent, days = totals[-RECENT:], np.arange(1, ahead + 1)
-    middle = np.median(sliding_window_view(np.diff(recent), 3), axis=1)
-    daily = np.maximum(sliding_window_view(middle, 3).mean(axis=1), 0)  # each is that of two days before
-    growth = np.clip(np.log((daily[-1] + 0.5) / (daily[-8] + 0.5)) / 7, -STEEPEST, STEEPEST)
-    today = daily[-1] * np.exp(2 * growth)
-    level = np.median(recent[-3:] + today * np.array([2, 1, 0]))
+def expected(recent: np.ndarray, ahead: int = AHEAD) -> np.ndarray:
+    """The totals of the next `ahead` days after each row of RECENT known ones; they never fall."""
+    days = np.arange(1, ahead + 1)
+    middle = np.median(sliding_window_view(np.diff(recent), 3, axis=-1), axis=-1)
+    daily = np.maximum(sliding_window_view(middle, 3, axis=-1).mean(axis=-1), 0)  # each is that of two days before
+    growth = np.clip(np.log((daily[:, -1:] + 0.5) / (daily[:, -8:-7] + 0.5)) / 7, -STEEPEST, STEEPEST)
+    today = daily[:, -1:] * np.exp(2 * growth)
+    level = np.median(recent[:, -3:] + today * np.array([2, 1, 0]), axis=-1, keepdims=True)
     fading = FADING * (1 - FADING**days) / (1 - FADING)
-    return level + np.cumsum(today * np.exp(growth * fading))
+    return level + np.cumsum(today * np.exp(growth * fading), axis=-1)
 
 
 def country_forecasts(daily: DataFrame, latest: dt.date) -> DataFrame:
@@ -50,20 +50,22 @@ def country_forecasts(daily: DataFrame, latest: dt.date) -> DataFrame:
     start = latest - dt.timedelta(days=AHEAD * PAST_ORIGINS)
     origins = [start + dt.timedelta(days=AHEAD * i) for i in range(PAST_ORIGINS + 1)]
 
+    origin_column = pa.array([o for o in origins for _ in range(AHEAD)])
+    date_column = pa.array([o + dt.timedelta(days=h) for o in origins for h in range(1, AHEAD + 1)])
+
     def forecast(table: pa.Table) -> pa.Table:
         day = table["date"].cast(pa.int32()).to_numpy()
         first = min(day.min(), (start - dt.date(1970, 1, 1)).days) - RECENT
         totals = np.full((latest - dt.date(1970, 1, 1)).days - first + 1, np.nan)
         totals[day - first] = pc.cast(table["total_cases"], pa.float64()).to_numpy(zero_copy_only=False)
-        known, found = filled(totals), []
-        for i in range(PAST_ORIGINS + 1):
-            end = len(totals) - AHEAD * (PAST_ORIGINS - i)
-            found.append(expected(known[:end]) if not np.isnan(totals[:end]).all() else np.full(AHEAD, np.nan))
-        values = np.concatenate(found)
+        ends = len(totals) - AHEAD * np.arange(PAST_ORIGINS, -1, -1)
+        found = expected(filled(totals)[ends[:, None] + np.arange(-RECENT, 0)])
+        found[np.cumsum(~np.isnan(totals))[ends - 1] == 0] = np.nan
+        values = found.ravel()
         return pa.table({
             "country": pa.repeat(table["country"][0], len(values)), "outcome": pa.repeat(table["outcome"][0], len(values)),
-            "origin": pa.array([o for o in origins for _ in range(AHEAD)]),
-            "date": pa.array([o + dt.timedelta(days=h) for o in origins for h in range(1, AHEAD + 1)]),
+            "origin": origin_column,
+            "date": date_column,
             "forecast": pa.array(values, mask=np.isnan(values))})
 
     return daily.groupBy("country", "outcome").applyInArrow(forecast, "country string, outcome string, origin date, date date, forecast double")

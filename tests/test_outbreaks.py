@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cumulus.operators import courses, crosswalk
 from cumulus.operators import hotspots as areas
 from cumulus.operators.crosswalk import place_crosswalk
-from cumulus.operators.forecasts import country_forecasts
+from cumulus.operators.forecasts import country_forecasts, expected
 from cumulus.operators.series import repaired_series
 from cumulus.operators.totals import sum_by_country_date
 from cumulus.plans import dashboard, outbreaks, publishing, quality, revisions
@@ -342,3 +342,12 @@ def test_names_share_a_mark_only_if_much_is_the_same():
             assert not match or own & m, (name, k)
             shared, alike = shared + bool(own & m), alike + match
     assert alike > 100 and shared < alike + 0.02 * len(known) * len(used)
+
+
+def test_forecasts_of_many_series_at_once():
+    """Each row is forecast by itself: a steady rise goes on, and no change stays so."""
+    recent = np.stack([np.arange(20) * 10.0 + 500, np.full(20, 7.0), np.arange(20) ** 2.0])
+    together = expected(recent)
+    assert together.shape == (3, 14) and (np.diff(together) >= 0).all()
+    assert together[0] == pytest.approx(690 + 10 * np.arange(1, 15)) and (together[1] == 7).all()
+    assert all((expected(recent[i:i + 1])[0] == together[i]).all() for i in range(3))
