@@ -3,7 +3,10 @@
 Stored case facts are Parquet partitioned by date. Each date is written by
 few tasks, so file counts stay proportional to dates, not to input splits.
 A feed's wide rows travel to these tasks in blocks of days and become facts
-there; facts from other sources are rebalanced by date. Updates
+there; facts from other sources are rebalanced by date. Facts that need no
+partition of their own for each date are kept by month instead: a place's
+days then lie together in few files, so names and coordinates are stored once
+a month, and wide rows are written where they are read. Updates
 of stored facts rewrite only the dates they touch, with dynamic partition
 overwrite, after the new content of those dates has been checkpointed to
 the shared folder: the job then never reads a file it is replacing.
@@ -50,15 +53,30 @@ def write_days(facts: DataFrame, path: str, replace: str = "static") -> None:
     present in `facts` ("dynamic"). Each task keeps the files of its dates open
     side by side; one with more than OPEN_FILES dates sorts the rest.
     """
-    conf, setting = facts.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    write_partitions(facts, path, "date", "overwrite", replace)
+
+
+def write_partitions(rows: DataFrame, path: str, column: str, mode: str, replace: str) -> None:
+    """Store rows partitioned by a column, with up to OPEN_FILES partitions of a task open side by side."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
     before = conf.get(setting)
     conf.set(setting, str(OPEN_FILES))
     try:
-        facts.write.mode("overwrite").option("partitionOverwriteMode", replace).option("compression", "zstd").partitionBy("date").parquet(path)
+        rows.write.mode(mode).option("partitionOverwriteMode", replace).option("compression", "zstd").partitionBy(column).parquet(path)
     finally:
         conf.set(setting, before)
 
 
+def write_months(facts: DataFrame, path: str, mode: str = "overwrite", replace: str = "static") -> None:
+    """Store case facts partitioned by month, each where it is; no row moves between tasks.
+
+    Overwriting replaces the whole table ("static") or only the months
+    present in `facts` ("dynamic"); appending leaves the stored facts alone.
+    """
+    rows = facts.withColumn("month", F.trunc("date", "month"))
+    write_partitions(rows, path, "month", mode, replace)
+
+
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """A stored fact table with the fact columns in their usual order."""
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
@@ -223,30 +241,43 @@ def refresh_facts(spark: SparkSession, feed: CaseFeed, target: str) -> DataFrame
     """Bring stored facts up to a new release of the wide tables.
 
     Days the target lacks are appended. For the days it has, each date's
-    facts are compared by row count and two order-independent hash sums,
-    and only dates that differ are rewritten; a date partition is the unit
-    a Parquet table can replace. Rerunning, or resuming after a stop,
-    finds nothing left to write.
+    facts are compared by row count and two order-independent hash sums.
+    Where they differ, the partition that holds the date is rewritten: the
+    date itself, or its month if the facts are stored by month. Rerunning,
+    or resuming after a stop, finds nothing left to write.
     """
     have = set(stored_dates(spark, target))
     new_days = [d for d in feed.days if d not in have]
     old_days = [d for d in feed.days if d in have]
-    to_write = list(new_days)
+    changed = []
     if old_days:
         fresh = fingerprint(feed.facts(days=old_days)).alias("f")
         stored = fingerprint(read_facts(spark, target).filter(F.col("date").isin(*old_days))).alias("s")
         differs = F.lit(False)
         for c in ("n", "h1", "h2"):
             differs = differs | ~F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
-        changed = (fresh.join(stored, F.col("f.date") == F.col("s.date"), "full")
-                   .filter(differs)
-                   .select(F.coalesce(F.col("f.date"), F.col("s.date")).alias("date")).collect())
-        to_write += [r.date for r in changed]
-    if to_write:
-        write_days(feed.facts_by_day(to_write), target, "dynamic")
+        changed = [r.date for r in fresh.join(stored, F.col("f.date") == F.col("s.date"), "full").filter(differs)
+                   .select(F.coalesce(F.col("f.date"), F.col("s.date")).alias("date")).collect()]
+    if "month" in spark.read.schema(FACT_SCHEMA).parquet(target).columns:
+        refresh_months(spark, feed, target, new_days, changed)
+    elif new_days or changed:
+        write_days(feed.facts_by_day(new_days + changed), target, "dynamic")
     return read_facts(spark, target)
 
 
+def refresh_months(spark: SparkSession, feed: CaseFeed, target: str, new_days: list[dt.date], changed: list[dt.date]) -> None:
+    """Rewrite the months of changed days in facts stored by month, then append the other new days."""
+    months = sorted({d.replace(day=1) for d in changed})
+    if months:
+        checkpoint_dir(spark)
+        again = [d for d in feed.days if d.replace(day=1) in months]
+        others = read_facts(spark, target).filter(F.trunc("date", "month").isin(*months) & ~F.col("date").isin(*again))
+        write_months(feed.facts(days=again).unionByName(others.checkpoint()), target, replace="dynamic")
+    added = [d for d in new_days if d.replace(day=1) not in months]
+    if added:
+        write_months(feed.facts(days=added), target, "append")
+
+
 def fingerprint(facts: DataFrame) -> DataFrame:
     """Per date: row count and two sums of row hashes, equal for equal multisets."""
     cols = [F.col(c) for c in FACT_COLUMNS]

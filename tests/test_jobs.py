@@ -149,6 +149,40 @@ def test_refresh_adds_new_days_and_fixes_changed_cells(spark, sf001, scratch):
     assert sorted(str(p) for p in Path(target).rglob("*.parquet")) == files_before
 
 
+def test_refresh_of_facts_by_month_appends_new_days_and_rewrites_changed_months(spark, sf001, scratch):
+    feed, target = read_parquet_feed(spark, sf001), f"{scratch}/facts"
+    files = lambda: {str(p) for p in Path(target).rglob("*.parquet")}
+    jobs.write_months(feed.facts(feed.days[:-7]), target)
+    before = files()
+    assert same_rows(jobs.refresh_facts(spark, feed, target), feed.facts())
+    assert before < files()  # stored facts stay as they are
+    before = files()
+    assert same_rows(jobs.refresh_facts(spark, feed, target), feed.facts()) and files() == before
+
+    # A made-up release with a changed day, a day that came in twice and one that the feed lacks.
+    gone, twice, changed = feed.days[3], feed.days[-1], feed.days[10]
+    tampered = feed.facts().withColumn("cases", F.when(F.col("date") != changed, F.col("cases")))
+    jobs.write_months(tampered.unionByName(feed.facts([twice])), target)
+    shorter = feed_of(*[t.df.drop(t.layout.days[gone]) for t in feed.tables.values()])
+    refreshed = jobs.refresh_facts(spark, shorter, target)
+    assert same_rows(refreshed.filter(F.col("date") != gone), shorter.facts())
+    assert refreshed.filter(F.col("date") == gone).count() == feed.facts([gone]).count()
+
+
+def test_facts_by_month_are_small_and_written_where_they_are_read(spark, scratch):
+    """A place's names and coordinates are stored once a month, not once a day."""
+    days = [dt.date(2021, 3, 1) + dt.timedelta(days=i) for i in range(31)]
+    rows = spark.range(5000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("province_state"), F.lit("A").alias("country_region"), F.rand(1).alias("lat"), F.rand(2).alias("long"),
+        *[F.lit(i).cast("long").alias(f"d_{d:%Y_%m_%d}") for i, d in enumerate(days)])
+    feed = feed_of(rows)
+    jobs.write_months(feed.facts(), f"{scratch}/months")
+    jobs.ingest(spark, feed, f"{scratch}/days")
+    months, by_date = (sum(p.stat().st_size for p in Path(scratch, k).rglob("*.parquet")) for k in ("months", "days"))
+    assert months * 10 < by_date
+    assert same_rows(jobs.read_facts(spark, f"{scratch}/months"), feed.facts())
+
+
 def write_feed_csv(spark, sf_dir, out_dir):
     """Write the stored wide tables in the published CSV layout (test input)."""
     names = {"province_state": "Province/State", "country_region": "Country/Region",
