@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from cumulus.operators import maps, revisions as rv, summaries, totals
 from cumulus.operators.joins import BROADCAST_BYTES, row_bytes
 from cumulus.operators.reshape import FACT_COLUMNS, FACT_SCHEMA
-from cumulus.operators.snapshots import latest_snapshot
 from cumulus.plans.revisions import REVISIONS_TABLE, read_revisions
 from cumulus.session import checkpoint_dir, exists, work_path
 from cumulus.sources.feed import WIDE_TABLES, CaseFeed, read_parquet_feed
@@ -113,18 +112,20 @@ def dashboard_refresh(spark: SparkSession, feed: CaseFeed, output_dir: str,
 
     The feed's headers were validated when it was opened, so a rejected
     header fails before anything is written. The outputs are computed from
-    the stored facts: the latest-day outputs read one date partition.
+    the stored facts: the latest-day outputs read one day of them.
     Rerunning replaces all five tables.
     """
     base = output_dir.rstrip("/")
-    facts = ingest(spark, feed, f"{base}/case_facts")
+    write_months(feed.facts(), f"{base}/case_facts")
+    facts = read_facts(spark, f"{base}/case_facts")
+    latest = facts.filter(F.col("date") == F.lit(feed.last_day))
     outputs = {
         "country_series": totals.country_daily_series(
             facts.filter((F.col("country") == country) & (F.col("outcome") == outcome)))
         .select("country", "date", "total_cases"),
-        "latest_totals": summaries.latest_totals(facts),
-        "marker_layers": maps.marker_layers(latest_snapshot(facts)),
-        "highlights": summaries.highlights(facts, country),
+        "latest_totals": summaries.latest_totals(latest),
+        "marker_layers": maps.marker_layers(latest),
+        "highlights": summaries.highlights(latest, country),
     }
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(f"{base}/{name}")

@@ -54,6 +54,14 @@ def test_dashboard_refresh_counts_each_output(spark, sf001, scratch):
     assert again == counts
 
 
+def test_dashboard_refresh_keeps_facts_by_month(spark, scratch):
+    """A made-up feed of two months: facts are written without a partition for each day."""
+    wide = spark.createDataFrame([("N", "A", 1.0, 2.0, 3, 4, 5)], "province_state string, country_region string, lat double, long double, d_2021_03_30 long, d_2021_03_31 long, d_2021_04_01 long")
+    jobs.dashboard_refresh(spark, feed_of(wide, wide), f"{scratch}/dash", "A")
+    assert sorted(p.name for p in Path(f"{scratch}/dash/case_facts").glob("*=*")) == ["month=2021-03-01", "month=2021-04-01"]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/dash/latest_totals").select("country", "confirmed").collect()] == [("A", 5)]
+
+
 def test_dashboard_refresh_writes_nothing_on_bad_header(spark, sf001, scratch):
     wide = spark.read.parquet(f"{sf001}/deaths_wide.parquet").withColumnRenamed("d_2021_03_01", "x")
     with pytest.raises(HeaderError, match="'x'"):
