@@ -11,7 +11,7 @@ import pytest
 from compare import _norm, assert_matches
 from pyspark.sql import functions as F
 
-from cumulus.operators import courses, crosswalk
+from cumulus.operators import courses, crosswalk, series
 from cumulus.operators import hotspots as areas
 from cumulus.operators.crosswalk import place_crosswalk
 from cumulus.operators.forecasts import country_forecasts, expected
@@ -314,6 +314,23 @@ def test_series_come_in_small_slices():
     assert np.concatenate([x for _, x in parts])[:, 0].tolist() == list(range(150))
 
 
+def test_long_series_go_to_python_in_short_pieces(spark):
+    """A batch of rows stays small however many days they have, and series are put together again."""
+    days = [FIRST + dt.timedelta(days=i) for i in range(1030)]
+    rows = spark.range(1500).repartition(1).selectExpr("string(id) AS country", "transform(sequence(0, 1029), i -> if(i = 5, NULL, id + i)) AS x")
+    pieces = series.pieces_of(days)
+
+    def run(batches):
+        seen = []
+        for part, x in series.series_slices((seen.append(b.nbytes) or b for b in batches), "x", pieces=pieces):
+            right = [(r == np.where(np.arange(1030) == 5, -1, int(c) + np.arange(1030))).all() for c, r in zip(part.column("country")[::pieces].to_pylist(), x)]
+            yield pa.RecordBatch.from_pydict({"series": pa.array([len(x)], pa.int64()), "right": pa.array([sum(right)], pa.int64()), "most": pa.array([max(seen)], pa.int64())})
+
+    found = series.in_pieces(rows, days, "x").mapInArrow(run, "series long, right long, most long").agg(F.sum("series"), F.sum("right"), F.max("most")).first()
+    assert found[0] == found[1] == 1500
+    assert found[2] < 10_000 * 9 * series.DAYS_PER_PIECE + 1_000_000
+
+
 def test_nearest_courses_in_a_large_block():
     """Few pairs of a thousand made-up courses are measured, and the nearest are still those of a full search."""
     rng, weeks = np.random.default_rng(5), np.arange(60)
