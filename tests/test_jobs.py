@@ -5,6 +5,7 @@ import os
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,6 +192,16 @@ def test_facts_by_month_are_small_and_written_where_they_are_read(spark, scratch
     assert same_rows(jobs.read_facts(spark, f"{scratch}/months"), feed.facts())
 
 
+def test_facts_by_date_keep_coordinates_without_a_dictionary(spark, scratch):
+    """On a single day nearly every place has coordinates of its own, which a dictionary would only add to."""
+    rows = spark.range(2000).selectExpr("string(id) AS province_state", "'A' AS country_region", "rand(1) AS lat", "rand(2) AS long", "id AS d_2021_03_01", "id AS d_2021_03_02")
+    facts = jobs.ingest(spark, feed_of(rows), f"{scratch}/facts")
+    assert facts.count() == 4000
+    group = pq.ParquetFile(next(Path(f"{scratch}/facts").rglob("*.parquet"))).metadata.row_group(0)
+    columns = {group.column(i).path_in_schema: group.column(i).has_dictionary_page for i in range(group.num_columns)}
+    assert columns["country"] and not columns["lat"] and not columns["lon"] and not columns["province"]
+
+
 def write_feed_csv(spark, sf_dir, out_dir):
     """Write the stored wide tables in the published CSV layout (test input)."""
     names = {"province_state": "Province/State", "country_region": "Country/Region",
